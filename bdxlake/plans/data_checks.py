@@ -161,3 +161,29 @@ def billing_balances(billing: DataFrame) -> DataFrame:
         "bdx_key", "reporting_period_end_date", "month_amount",
         F.sum("month_amount").over(w).cast("decimal(28,2)").alias("running_amount"), "entries",
     )
+
+
+def critical_flag_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Predicted critical-flag probability of unchecked and held-out claim rows.
+
+    The held-out area under the ROC curve is written beside the shared
+    folder's other results and logged.
+    """
+    import json
+
+    from bdxlake.operators.model import critical_flag_model
+    from bdxlake.session import area
+
+    t = load_tables(spark, source)
+    result = critical_flag_model(t.claims, t.checks, t.parties)
+    spark.createDataFrame([(json.dumps({"held_out_auc": result.held_out_auc}),)], "value string").write.mode(
+        "overwrite"
+    ).text(area(spark, "critical_flag_model", "metrics"))
+    return result.scores
+
+
+def party_root_resolution(spark: SparkSession, source: str) -> DataFrame:
+    """Every party's ultimate root, depth and path status."""
+    from bdxlake.operators.hierarchy import resolve_roots
+
+    return resolve_roots(load_tables(spark, source).parties)

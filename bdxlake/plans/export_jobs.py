@@ -41,7 +41,9 @@ def _stored(df: DataFrame, export_id: str) -> DataFrame:
 
 def _admin_export(spark: SparkSession, source: str, export_by: str, group: str, export_id: str) -> DataFrame:
     t = load_tables(spark, source)
-    rows = export_rows(t, BASIC, export_by=export_by, group_by_selection=group, umr_criteria="Active")
+    rows = export_rows(
+        t, BASIC, export_by=export_by, group_by_selection=group, umr_criteria="Active", materialize=True
+    )
     return _stored(rows, export_id)
 
 
@@ -70,7 +72,7 @@ def _screened_export(spark: SparkSession, source: str, export_by: str, group: st
     t = load_tables(spark, source)
     rows = export_rows(
         t, WIDE, flags=SCREEN, flag_grain=GRAIN, export_by=export_by, group_by_selection=group,
-        umr_criteria="Active",
+        umr_criteria="Active", materialize=True,
     )
     return _stored(rows, export_id)
 

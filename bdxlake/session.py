@@ -16,19 +16,31 @@ from pyspark.sql import SparkSession
 _SAFE = re.compile(r"^[A-Za-z0-9][A-Za-z0-9_.-]{0,127}$")
 
 
+_LOCAL: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set from the session if it is unset on a local master."""
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    The configured value is used as is: the context's own checkpoint folder
+    adds a per-application suffix, which a restarted job could not find
+    again. A local session without the setting gets one temporary folder
+    for its lifetime; any other master must set it.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="bdxlake-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    app = sc.applicationId
+    if app not in _LOCAL:
+        _LOCAL[app] = tempfile.mkdtemp(prefix="bdxlake-")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(_LOCAL[app])
+    return _LOCAL[app]
 
 
 def safe_name(name: object) -> str:
