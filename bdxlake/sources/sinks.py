@@ -17,7 +17,9 @@ def export_location(spark: SparkSession, export_id: object, root: str | None = N
     return f"{root.rstrip('/')}/{name}" if root else area(spark, "exports", name)
 
 
-def write_export(df: DataFrame, export_id: object, by_file: bool = False, root: str | None = None) -> str:
+def write_export(
+    df: DataFrame, export_id: object, by_file: bool = False, root: str | None = None, max_records: int = 5_000_000
+) -> str:
     """Replace the stored result of `export_id` with `df`; returns its location.
 
     The write overwrites the id's folder as a whole, so a rerun never appends.
@@ -32,7 +34,14 @@ def write_export(df: DataFrame, export_id: object, by_file: bool = False, root:
         writer_df = df.withColumns(
             {_PART[c]: F.when(F.col(c).isNull(), F.lit("null")).otherwise(F.concat(F.lit("v"), F.col(c))) for c in LAYOUT}
         )
-        writer = writer_df.write.mode("overwrite").partitionBy(*[_PART[c] for c in LAYOUT])
+        # One writer task per report file, so each folder holds one file (split only past max_records).
+        parts = [_PART[c] for c in LAYOUT]
+        writer = (
+            writer_df.repartition(*parts)
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", max_records)
+            .partitionBy(*parts)
+        )
     else:
         writer = writer_df.write.mode("overwrite")
     writer.parquet(location)
