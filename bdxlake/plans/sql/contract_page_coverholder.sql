@@ -47,4 +47,4 @@ WITH callers AS (
 SELECT id, created_on, modified_on, umr, bdx_status, fcp_status, risk_code, section_no, cat_code,
        umr_rc_cc_sn, umr_rc_sn, billing_status, currency_type, fcp_start_date, reserve_status, claim_status
 FROM page WHERE bdx_status IS NOT NULL AND fcp_status IS NOT NULL
-ORDER BY umr, id
+ORDER BY umr NULLS FIRST, id
