@@ -59,9 +59,9 @@ def expand_parties(parties: DataFrame, selection: DataFrame, roots_only: bool) -
     picked = (
         selection.select(SCOPE, "role", fold("name").alias("fname"))
         .where(F.col("fname").isNotNull())
-        .distinct()
         .join(named, ["role", "fname"])
         .select(SCOPE, "role", "parent_key")
+        .distinct()
     )
     children = parties.where(F.col("parent_id").isNotNull()).select(
         "role",
@@ -69,11 +69,7 @@ def expand_parties(parties: DataFrame, selection: DataFrame, roots_only: bool) -
         F.col("id").alias("alias_id"),
         F.col("name").alias("alias_name"),
     )
-    return (
-        picked.join(children, ["role", "parent_key"])
-        .select(SCOPE, "role", "alias_id", "alias_name")
-        .distinct()
-    )
+    return picked.join(children, ["role", "parent_key"]).select(SCOPE, "role", "alias_id", "alias_name")
 
 
 def filter_lead_follow(bridge: DataFrame, uw_option: str | None) -> DataFrame:
@@ -91,7 +87,10 @@ def filter_lead_follow(bridge: DataFrame, uw_option: str | None) -> DataFrame:
 
 
 def bridged_sections(bridge: DataFrame, aliases: DataFrame) -> DataFrame:
-    """(scope, role, section_key, umr, risk_code, section_no): sections bridged to the aliases."""
+    """(scope, role, section_key, umr, risk_code, section_no): sections bridged to the aliases.
+
+    Rows may repeat; every consumer either semi-joins or de-duplicates them.
+    """
     b = bridge.select(
         "role",
         F.col("party_id").alias("alias_id"),
@@ -104,7 +103,6 @@ def bridged_sections(bridge: DataFrame, aliases: DataFrame) -> DataFrame:
         aliases.select(SCOPE, "role", "alias_id")
         .join(b, ["role", "alias_id"])
         .select(SCOPE, "role", "section_key", "umr", "risk_code", "section_no")
-        .distinct()
     )
 
 
@@ -171,18 +169,14 @@ def contracts_in_scope(
     reg = filter_contract_status(register, umr_criteria, fcp_status)
     reg = filter_umrs(reg, umrs, "umr")
     if sections is not None:
-        keys = sections.select(fold("section_key").alias("_sk")).distinct()
+        keys = sections.select(fold("section_key").alias("_sk"))
         reg = reg.join(keys, fold("umr_rc_sn") == F.col("_sk"), "left_semi")
     return reg
 
 
 def contract_keys(contracts: DataFrame) -> DataFrame:
-    """Distinct folded register keys, the join key of claims to contracts."""
-    return (
-        contracts.select(fold("umr_rc_cc_sn").alias("_ck"))
-        .where(F.col("_ck").isNotNull())
-        .distinct()
-    )
+    """Folded register keys, the build side of the claims-to-contracts semi-join."""
+    return contracts.select(fold("umr_rc_cc_sn").alias("_ck")).where(F.col("_ck").isNotNull())
 
 
 def claims_in_scope(
@@ -194,7 +188,7 @@ def claims_in_scope(
             contract_keys(contracts), fold("UMR_Risk_Cat_Section") == F.col("_ck"), "left_semi"
         )
     if sections is not None:
-        keys = sections.select(fold("section_key").alias("_sk")).distinct()
+        keys = sections.select(fold("section_key").alias("_sk"))
         claims = claims.join(keys, fold("UMR_Risk_Section") == F.col("_sk"), "left_semi")
     return claims
 
@@ -207,10 +201,6 @@ def filter_party_rows(claims: DataFrame, aliases: DataFrame, roles: Iterable[str
     """
     column = {"TPA": "TPA_Name", "Coverholder": "Coverholder_Name", "Underwriter": "Underwriter"}
     for role in roles:
-        names = (
-            aliases.where(F.col("role") == role)
-            .select(fold("alias_name").alias(f"_{role}"))
-            .distinct()
-        )
+        names = aliases.where(F.col("role") == role).select(fold("alias_name").alias(f"_{role}"))
         claims = claims.join(names, fold(column[role]) == F.col(f"_{role}"), "left_semi")
     return claims

@@ -134,14 +134,21 @@ def balance_sums(rows: DataFrame, billing: DataFrame, key: str, match: Match, an
     )
 
 
-def attach_balances(rows: DataFrame, sums: DataFrame, key: str) -> DataFrame:
-    """Repeat both sums on every row of an export key; 0 when unmatched or the key is NULL."""
+def attach_balances(rows: DataFrame, sums: DataFrame, key: str, single_key: bool = False) -> DataFrame:
+    """Repeat both sums on every row of an export key; 0 when unmatched or the key is NULL.
+
+    With `single_key` (combined mode: one key for the whole export) the sums
+    are one row, so they are broadcast rather than shuffling every export
+    row to the one task that owns the key.
+    """
     s = sums.select(
         F.col("export_key").alias("_ek"),
         F.col("current_amount").alias("_cm"),
         F.col("previous_amount").alias("_pm"),
     )
     zero = F.lit(0).cast("decimal(28,2)")
+    if single_key:
+        s = F.broadcast(s)
     return (
         rows.join(s, F.col(key) == F.col("_ek"), "left")
         .withColumn("current_month_sum", F.coalesce(F.col("_cm"), zero))

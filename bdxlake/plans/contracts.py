@@ -39,7 +39,7 @@ def page_scope(t: Tables, role: str, role_value: Sequence[str] | str | None) ->
         raise ValueError("a party caller needs role_value")
     spark = t.parties.sparkSession
     aliases = access.expand_parties(t.parties, access.selection_frame(spark, {role: names}), roots_only=False)
-    return access.bridged_sections(t.bridge, aliases).select("section_key").distinct()
+    return access.bridged_sections(t.bridge, aliases).select("section_key")
 
 
 def filtered_contracts(

@@ -27,6 +27,7 @@ from bdxlake.operators.parties import (
 )
 from bdxlake.operators.quality import filter_by_flags, worst_flag
 from bdxlake.operators.requests import PARTY_PARAMETERS, PARTY_ROLES, ROLES
+from bdxlake.session import shared_dir
 from bdxlake.sources.catalogue import project_columns
 from bdxlake.sources.tables import Tables
 
@@ -147,7 +148,7 @@ def export_scope(
     if caller is not None:
         own = access.bridged_sections(bridge, caller).select(fold("section_key").alias("_own"))
         sections = sections.join(own, fold("section_key") == F.col("_own"), "left_semi")
-    return sections.select("section_key").distinct(), aliases
+    return sections.select("section_key"), aliases
 
 
 @dataclass(frozen=True)
@@ -173,7 +174,7 @@ def prepare_export(
     role_value: Sequence[str] | str | None = None,
     uw_option: str | None = "Lead",
     row_roles: Sequence[str] = ("TPA", "Coverholder", "Underwriter"),
-    materialize: bool = False,
+    materialize: bool = True,
 ) -> PreparedExport:
     """Claim rows an export may carry, with keys, canonical names and underwriters.
 
@@ -183,9 +184,10 @@ def prepare_export(
     dates and a `modified_on` range. `row_roles` lists the roles whose party
     selection also filters claim rows.
 
-    With `materialize`, the rows are checkpointed once to the session's
-    checkpoint folder, because the anchor, the billing sums, the file
-    numbers and the output all read them.
+    With `materialize` (the default), the rows are checkpointed once to the
+    session's shared checkpoint folder, because the anchor, the billing
+    sums, the file numbers and the output all read them; the checkpoint
+    also cuts the lineage, so a lost executor never recomputes the scan.
     """
     filters = dict(filters or {})
     mode, group = resolve_mode(export_by, group_by_selection)
@@ -231,7 +233,7 @@ def prepare_export(
     if "Underwriter" in uses or ("Underwriter" in aliases and "Underwriter" in row_roles):
         rows = attach_underwriters(rows, underwriter_list(t.register, t.bridge, t.parties))
         if "Underwriter" in aliases and "Underwriter" in row_roles:
-            names = aliases["Underwriter"].select(fold("alias_name").alias("_uwn")).distinct()
+            names = aliases["Underwriter"].select(fold("alias_name").alias("_uwn"))
             rows = rows.join(names, fold("Underwriter") == F.col("_uwn"), "left_semi")
     if mode.prefix or "Coverholder" in uses:
         rows = attach_canonical_party(
@@ -242,6 +244,7 @@ def prepare_export(
             rows, canonical_names(t.bridge, t.parties, "TPA"), "TPA", "TPA_Name", "TPA"
         )
     if materialize:
+        shared_dir(rows.sparkSession)
         rows = rows.checkpoint(eager=True)
     return PreparedExport(rows, mode, group, chosen)
 
@@ -252,7 +255,7 @@ def finish_export(t: Tables, prepared: PreparedExport) -> DataFrame:
     anchor = anchor_bounds(rows)
     sums = balance_sums(rows, t.billing, mode.key, billing_match(mode.match, mode.key), anchor)
     named = with_file_names(rows, mode.key, group, mode.prefix, mode.combined)
-    out = attach_balances(named, sums, mode.key)
+    out = attach_balances(named, sums, mode.key, single_key=mode.combined)
     out = number_files(out)
     return out.select(
         "FileNumber", *FILE_COLUMNS, *prepared.chosen, "BDX_Key", "current_month_sum", "previous_month_sum"

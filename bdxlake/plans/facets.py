@@ -46,7 +46,7 @@ def caller_sections(t: Tables, role: str, role_value: Sequence[str], uw_option:
     sections = access.bridged_sections(bridge, aliases)
     if role == "TPA":
         sections = access.require_lead_underwriter(sections, t.bridge)
-    return sections.select("section_key").distinct()
+    return sections.select("section_key")
 
 
 def facet_scope(t: Tables, party_filters: Mapping[str, Sequence[str]]) -> DataFrame | None:
@@ -60,7 +60,7 @@ def facet_scope(t: Tables, party_filters: Mapping[str, Sequence[str]]) -> DataFr
 
 def restrict_to_scope(contracts: DataFrame, scoped: DataFrame) -> DataFrame:
     """Keep contracts in the intersected scope, or all of them when no selection matched."""
-    inter = access.intersect_scopes(scoped).select(fold("section_key").alias("_isk")).distinct()
+    inter = access.intersect_scopes(scoped).select(fold("section_key").alias("_isk"))
     unrestricted = ~scoped.exists()
     return (
         contracts.join(inter, fold("umr_rc_sn") == F.col("_isk"), "left")

@@ -33,11 +33,14 @@ def ingest_claim_rows(spark: SparkSession, source: str, target: str | None = Non
     rows = raw.dropDuplicates(["id"])
     clean = f"{target}/clean"
     held = f"{target}/quarantine"
+    # Rebalance, not repartition: adaptive execution splits a heavy period
+    # over several writers and packs light ones together.
     (
         rows.where(F.col("_reason").isNull())
         .drop("_reason")
-        .repartition(PERIOD)
+        .hint("rebalance", PERIOD)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", 5_000_000)
         .partitionBy(PERIOD)
         .parquet(clean)
     )

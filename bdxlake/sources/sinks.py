@@ -34,10 +34,11 @@ def write_export(
         writer_df = df.withColumns(
             {_PART[c]: F.when(F.col(c).isNull(), F.lit("null")).otherwise(F.concat(F.lit("v"), F.col(c))) for c in LAYOUT}
         )
-        # One writer task per report file, so each folder holds one file (split only past max_records).
+        # Rebalanced by report file: small files get one writer each, and a
+        # heavy one is split by adaptive execution instead of landing in one task.
         parts = [_PART[c] for c in LAYOUT]
         writer = (
-            writer_df.repartition(*parts)
+            writer_df.hint("rebalance", *parts)
             .write.mode("overwrite")
             .option("maxRecordsPerFile", max_records)
             .partitionBy(*parts)
