@@ -21,11 +21,12 @@ def facets_admin(spark: SparkSession, source: str) -> DataFrame:
 
 def facets_tpa(spark: SparkSession, source: str) -> DataFrame:
     """Facet lists for a TPA caller (the two roots with the smallest ids) who also selects
-    the three coverholder roots with the smallest ids, and two reporting periods."""
+    the ten coverholder roots with the smallest ids and the periods from January 2023 to
+    December 2024, given as range text in reverse order."""
     t = load_tables(spark, source)
     filters = {
-        "Coverholder_Name": smallest_roots(t, "Coverholder", 3),
-        PERIOD: ["2023-06-30", "2024-12-31"],
+        "Coverholder_Name": smallest_roots(t, "Coverholder", 10),
+        PERIOD: "2024-12-31,2023-01-31",
     }
     return filter_facets(
         t, filters, role="TPA", role_value=smallest_roots(t, "TPA", 2), umr_criteria="All", uw_option="All"
