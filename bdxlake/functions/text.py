@@ -31,7 +31,7 @@ def clean_item(c: Column) -> Column:
 
 
 def like_to_regex(text: str) -> str:
-    """Regex for the pattern '%' + text + '%' with SQL Server LIKE wildcards.
+    """Regex for the LIKE pattern '%' + text + '%', character classes included.
 
     '%' is any run, '_' one character and '[a-c]' / '[^a-c]' a character class;
     everything else is literal. Letters match ignoring case.
