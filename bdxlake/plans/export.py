@@ -27,7 +27,7 @@ from bdxlake.operators.parties import (
 )
 from bdxlake.operators.quality import filter_by_flags, worst_flag
 from bdxlake.operators.requests import PARTY_PARAMETERS, PARTY_ROLES, ROLES
-from bdxlake.session import shared_dir
+from bdxlake.session import materialize as compute_once
 from bdxlake.sources.catalogue import project_columns
 from bdxlake.sources.tables import Tables
 
@@ -244,8 +244,7 @@ def prepare_export(
             rows, canonical_names(t.bridge, t.parties, "TPA"), "TPA", "TPA_Name", "TPA"
         )
     if materialize:
-        shared_dir(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
+        rows = compute_once(rows)
     return PreparedExport(rows, mode, group, chosen)
 
 

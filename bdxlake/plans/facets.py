@@ -20,6 +20,7 @@ from bdxlake.functions.text import fold
 from bdxlake.operators import access
 from bdxlake.operators.filters import filter_date_range, filter_periods, ordered_range
 from bdxlake.operators.requests import PARTY_PARAMETERS
+from bdxlake.session import materialize as compute_once
 from bdxlake.sources.tables import Tables
 
 PERIOD = "Reporting_Period_End_Date"
@@ -144,11 +145,15 @@ def filter_facets(
     umr_criteria: str | None = "Active",
     uw_option: str | None = "Lead",
     range_names: Sequence[str] = ("modified_on", PERIOD),
+    materialize: bool = True,
 ) -> DataFrame:
     """(Field, FieldName): the five cross-filtered facet lists for a caller.
 
     A scalar (text) value of a parameter in `range_names` is read as a date
-    range; a list of periods filters by those periods.
+    range; a list of periods filters by those periods. With `materialize`
+    (the default) the surviving contract periods, one row per key and
+    period, are checkpointed once to the shared folder for the facets that
+    read them.
     """
     from bdxlake.plans.export import resolve_role
 
@@ -180,6 +185,9 @@ def filter_facets(
         elif name == PERIOD:
             claims = filter_periods(claims, _names(value))
     periods = contract_periods(claims, contracts)
+    if materialize:
+        # Three facets read the surviving contract periods: compute them once.
+        periods = compute_once(periods)
 
     parts = []
     for r in ("TPA", "Coverholder", "Underwriter"):

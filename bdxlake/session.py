@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SAFE = re.compile(r"^[A-Za-z0-9][A-Za-z0-9_.-]{0,127}$")
 
@@ -54,3 +54,13 @@ def safe_name(name: object) -> str:
 def area(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared folder, one safe name per level."""
     return "/".join([shared_dir(spark), "bdxlake", *[safe_name(p) for p in parts]])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Later readers scan the checkpoint instead of re-running the plan, and a
+    lost executor never sends them back to the source scan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
