@@ -115,6 +115,7 @@ JOBS: dict[str, Job] = {
     "approx_claims_per_umr": data_checks.approx_claims_per_umr,
     "billing_amount_quantiles": data_checks.billing_amount_quantiles,
     "monthly_billing_balances": data_checks.monthly_billing_balances,
+    "incurred_development": data_checks.incurred_development,
     # loading and streams
     "ingest_claim_rows": load_jobs.ingest,
     "claim_rows_upsert": load_jobs.upsert,

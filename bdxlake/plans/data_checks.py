@@ -187,3 +187,25 @@ def party_root_resolution(spark: SparkSession, source: str) -> DataFrame:
     from bdxlake.operators.hierarchy import resolve_roots
 
     return resolve_roots(load_tables(spark, source).parties)
+
+
+def incurred_development(spark: SparkSession, source: str) -> DataFrame:
+    """Loss development: total incurred per year of account and months of development.
+
+    Development is the number of months from the start of the year of
+    account to the reporting period. Each claim row id counts once; rows
+    without a year, period or incurred amount are left out. The sums combine
+    map-side, so a hot contract adds work but no single large group.
+    """
+    claims = load_tables(spark, source).claims
+    rows = claims.where(
+        F.col("Year_of_Account").isNotNull() & F.col(PERIOD).isNotNull() & F.col("Total_Incurred").isNotNull()
+    ).select("id", "Year_of_Account", PERIOD, "Total_Incurred").dropDuplicates(["id"])
+    start = F.make_date(F.col("Year_of_Account"), F.lit(1), F.lit(1))
+    months = (
+        (F.year(PERIOD) - F.year(start)) * 12 + F.month(PERIOD) - F.month(start)
+    ).cast("int")
+    return rows.groupBy("Year_of_Account", months.alias("development_month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("Total_Incurred").cast("decimal(28,2)").alias("incurred"),
+    )
