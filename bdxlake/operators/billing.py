@@ -30,9 +30,9 @@ def anchor_month(rows: DataFrame) -> DataFrame:
 
 
 def anchor_bounds(rows: DataFrame) -> tuple[Column, Column]:
-    """The anchor month as two scalar-subquery columns, evaluated once per query."""
-    a = anchor_month(rows)
-    return a.select("anchor_start").scalar(), a.select("anchor_end").scalar()
+    """The anchor month as columns over one scalar subquery, evaluated once per query."""
+    start = anchor_month(rows).select("anchor_start").scalar()
+    return start, F.add_months(start, 1)
 
 
 @dataclass(frozen=True)
