@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bdxlake.functions.text import fold
 from bdxlake.operators import access
 from bdxlake.operators.filters import (
     filter_contract_status,

@@ -26,7 +26,7 @@ from bdxlake.operators.parties import (
     underwriter_list,
 )
 from bdxlake.operators.quality import filter_by_flags, worst_flag
-from bdxlake.operators.requests import PARTY_PARAMETERS, PARTY_ROLES, ROLES
+from bdxlake.operators.requests import PARTY_PARAMETERS, ROLES
 from bdxlake.session import materialize as compute_once
 from bdxlake.sources.catalogue import project_columns
 from bdxlake.sources.tables import Tables

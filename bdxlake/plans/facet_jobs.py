@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bdxlake.operators import access
 from bdxlake.operators.filters import filter_date_range, filter_periods, ordered_range

@@ -5,7 +5,6 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from bdxlake.functions.ranks import dense_number
 from bdxlake.functions.text import blank_to_zero, fold, like_to_regex
