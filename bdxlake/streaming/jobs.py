@@ -172,12 +172,15 @@ def claim_updates_stream_merge(spark: SparkSession, source: str) -> DataFrame:
     merged = f"{output}/merged"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        empty = batch.limit(0)
-        newest_versions(empty, batch).write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
+        newest_versions(None, batch).write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
 
     updates = read_stream(spark, source, "bdx_row_updates")
     _run(updates, checkpoint, write, "append")
     base = read_table(spark, source, "bdx_rows")
-    stored = spark.read.schema(SCHEMAS["bdx_row_updates"]).parquet(versions).select(*CLAIM_COLUMNS)
-    newest_versions(base, stored).write.mode("overwrite").parquet(merged)
+    if _is_dir(spark, versions):
+        stored = spark.read.schema(SCHEMAS["bdx_row_updates"]).parquet(versions).select(*CLAIM_COLUMNS)
+        newest_versions(base, stored).write.mode("overwrite").parquet(merged)
+    else:
+        # No correction has arrived yet: the merged table is the base, newest copy per id.
+        newest_versions(None, base).write.mode("overwrite").parquet(merged)
     return spark.read.parquet(merged).select(*CLAIM_COLUMNS)
