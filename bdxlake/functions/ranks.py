@@ -1,9 +1,10 @@
 """Distributed dense numbering of distinct values.
 
 A window with no partition key runs in one task. Numbering instead
-range-partitions the distinct values, numbers each range locally, and adds
-the running count of the ranges before it, taken from a table with one row
-per range.
+range-partitions the distinct values, sorts each range, reads each row's
+position within its range from the low bits of `monotonically_increasing_id`
+(no further shuffle), and adds the count of all earlier ranges, taken from a
+table with one row per range.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ def dense_number(values: DataFrame, column: str, out: str) -> DataFrame:
     Strings order by code point. Equal values share one number and there are no gaps.
     """
     distinct = values.select(column).distinct()
-    ranged = distinct.repartitionByRange(F.col(column).asc_nulls_first()).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    local = ranged.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy("_part").orderBy(F.col(column).asc_nulls_first())),
+    order = F.col(column).asc_nulls_first()
+    local = (
+        distinct.repartitionByRange(order)
+        .sortWithinPartitions(order)
+        .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        # The id holds the partition index in its upper bits and the row's position below bit 33.
+        .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
     )
     # One row per range partition: its size, then the count of all earlier ranges.
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
