@@ -145,7 +145,8 @@ def export_scope(
         sections = s if sections is None else sections.unionByName(s)
     if "TPA" in aliases:
         sections = access.require_lead_underwriter(sections, t.bridge)
-    if caller is not None:
+    if caller is not None and set(aliases) != {role}:
+        # Other roles' selections widen the union; the caller's own sections still bound it.
         own = access.bridged_sections(bridge, caller).select(fold("section_key").alias("_own"))
         sections = sections.join(own, fold("section_key") == F.col("_own"), "left_semi")
     return sections.select("section_key"), aliases
