@@ -84,3 +84,19 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, small, name):
 def test_period_filter_reaches_the_scan(spark, small):
     plan = JOBS["period_filter"](spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(Reporting_Period_End_Date" in plan or "Reporting_Period_End_Date IN" in plan
+
+
+def test_stream_restart_picks_up_only_new_files(spark, small):
+    import tempfile
+
+    # A source folder whose claim table arrives in two deliveries, cut from the small tables.
+    source = tempfile.mkdtemp(prefix="arrivals-")
+    claims = spark.read.parquet(f"{small}/bdx_rows.parquet")
+    target = f"{source}/bdx_rows.parquet"
+    claims.where(F.col("id") % 2 == 0).coalesce(1).write.mode("overwrite").parquet(target)
+    first = streams.contract_status_stream(spark, source).count()
+    assert first > 0
+    claims.where(F.col("id") % 2 == 1).coalesce(1).write.mode("append").parquet(target)
+    after = sorted(map(tuple, streams.contract_status_stream(spark, source).collect()), key=str)
+    want = sorted(map(tuple, JOBS["bdx_key_status"](spark, small).collect()), key=str)
+    assert after == want
