@@ -2,45 +2,33 @@
 
 Stored exports, merged claim tables, stream progress and checkpoints all
 live under the folder the session names in `spark.checkpoint.dir`, so they
-survive the loss of any executor. Only a local session without that setting
-gets a fresh temporary folder of its own.
+survive the loss of any executor.
 """
 
 from __future__ import annotations
 
+import atexit
 import re
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SAFE = re.compile(r"^[A-Za-z0-9][A-Za-z0-9_.-]{0,127}$")
 
 
-_LOCAL: dict[str, str] = {}
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
     The configured value is used as is: the context's own checkpoint folder
     adds a per-application suffix, which a restarted job could not find
-    again. A local session without the setting gets one temporary folder
-    for its lifetime; any other master must set it.
+    again.
     """
-    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    app = sc.applicationId
-    if app not in _LOCAL:
-        _LOCAL[app] = tempfile.mkdtemp(prefix="bdxlake-")
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(_LOCAL[app])
-    return _LOCAL[app]
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def safe_name(name: object) -> str:
@@ -57,10 +45,23 @@ def area(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage with a reliable checkpoint in the shared folder.
+    """Compute `df` once, store it as parquet in the shared folder and return a frame that reads it.
 
-    Later readers scan the checkpoint instead of re-running the plan, and a
-    lost executor never sends them back to the source scan.
+    Later readers scan only the columns they need instead of re-running the
+    plan, and a lost executor never sends them back to the source scan. The
+    files are removed when the Python process that made them ends.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = area(spark, "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    atexit.register(_remove_own, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a step's files, which this process wrote, while its session still runs."""
+    sc = spark.sparkContext
+    if sc._jsc is None:
+        return
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(sc._jsc.hadoopConfiguration()).delete(target, True)
