@@ -30,7 +30,7 @@ def labelled_sample(
     Only ids and labels are ranked; texts are read for the chosen ids alone.
     Held-out rows, rows without a label and unknown ids are left out.
     """
-    key = F.xxhash64(F.col("doc_id"))
+    key = F.xxhash64("doc_id")
     known = labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).select(
         "doc_id", F.col(label).alias("label"), key.alias("order")
     )
@@ -52,6 +52,6 @@ def fit_once(sample: DataFrame, fit: Callable[[pd.DataFrame], object]) -> object
         if parts:
             yield pd.DataFrame({"model": [pickle.dumps(fit(pd.concat(parts, ignore_index=True)), protocol=5)]})
 
-    ordered = sample.repartition(1).sortWithinPartitions("order", "label", "text")
+    ordered = sample.repartition(1).sortWithinPartitions("order")
     rows = ordered.mapInPandas(run, "model binary").collect()
     return pickle.loads(rows[0]["model"]) if rows else None
