@@ -25,7 +25,7 @@ MASS_BITS, SHARE_BITS = 21, 18
 CONTEXTS = 4096
 #: The coder's range stays above 2**LOW_BITS; 32 bits leave at a time.
 LOW_BITS = 30
-U = np.uint64
+LOW_MASK, SPARE_BITS = (1 << LOW_BITS) - 1, 32 - LOW_BITS
 
 
 class ChecksumError(ValueError):
@@ -44,50 +44,47 @@ def order0_shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Model:
-    """Predictions for the next id of every block; ids are ranks among the group's distinct ids."""
+    """Predictions for the next id of every block; ids are ranks among the group's distinct ids.
+
+    Arrays of two rows hold order 1 and order 2. A context's entry is four
+    times the id that followed it, plus how far to trust it (0 to 3).
+    """
 
     def __init__(self, blocks: int, shares: np.ndarray):
-        self.below = np.concatenate([[0], np.cumsum(shares)]).astype(U)
-        self.row = np.arange(blocks) * CONTEXTS
-        self.level = np.arange(blocks) * 4
-        self.guess = [np.zeros(blocks * CONTEXTS, np.int32) for _ in range(2)]
-        self.trust = [np.zeros(blocks * CONTEXTS, np.uint8) for _ in range(2)]
-        self.rate = [np.full(blocks * 4, 2048, np.int64) for _ in range(2)]
-        self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
+        self.below = np.concatenate([[0], np.cumsum(shares)])
+        self.row = np.arange(2 * blocks).reshape(2, blocks) * CONTEXTS
+        self.level = np.arange(2 * blocks).reshape(2, blocks) * 4
+        self.entries = np.zeros(2 * blocks * CONTEXTS, np.int32)
+        self.rates = np.full(2 * blocks * 4, 2048, np.int64)
+        self.context = np.zeros((2, blocks), np.int64)
 
     def predict(self) -> None:
         """Look up both contexts' predictions and give each its part of the probability."""
-        contexts = (self.last * 40503, self.last * 40503 + self.before * 30011 + 977)
-        self.at = [self.row + ((c ^ (c >> 12)) & (CONTEXTS - 1)) for c in contexts]
-        self.said = [g[at].astype(np.int64) for g, at in zip(self.guess, self.at, strict=True)]
-        self.sure = [t[at] for t, at in zip(self.trust, self.at, strict=True)]
-        one, two = (r[self.level + s] for r, s in zip(self.rate, self.sure, strict=True))
+        self.at = self.row + ((self.context ^ (self.context >> 12)) & (CONTEXTS - 1))
+        self.entry = self.entries[self.at].astype(np.int64)
+        self.said = self.entry >> 2
+        self.rate_at = self.level + (self.entry & 3)
+        self.rate = self.rates[self.rate_at]
         room = 7 << (MASS_BITS - 3)  # an eighth at least stays with order 0
-        second = (two * room) >> 16
-        first = ((room - second) * one) >> 16
-        self.part = [first.astype(U), second.astype(U)]
-        self.rest = ((1 << MASS_BITS) - first - second).astype(U)
+        self.second = (self.rate[1] * room) >> 16
+        self.first = ((room - self.second) * self.rate[0]) >> 16
+        self.rest = (1 << MASS_BITS) - self.first - self.second
 
     def interval(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(start, width) of each block's id `x`."""
-        start = (self.below[x] * self.rest) >> U(SHARE_BITS)
-        width = ((self.below[x + 1] * self.rest) >> U(SHARE_BITS)) - start
-        for said, part in zip(self.said, self.part, strict=True):
-            start += part * (said < x)
-            width += part * (said == x)
-        return start, width
+        low, high = (self.below[x] * self.rest) >> SHARE_BITS, (self.below[x + 1] * self.rest) >> SHARE_BITS
+        one, two = self.said
+        start = low + self.first * (one < x) + self.second * (two < x)
+        return start, high - low + self.first * (one == x) + self.second * (two == x)
 
     def learn(self, x: np.ndarray) -> None:
         """Adapt to the ids that came."""
-        for k in range(2):
-            hit, at, sure = self.said[k] == x, self.at[k], self.sure[k]
-            level = self.level + sure
-            rate = self.rate[k][level]
-            self.rate[k][level] = rate + (np.where(hit, 65_000, 60) - rate) // 24
-            replaced = ~hit & (sure <= 1)
-            self.guess[k][at] = np.where(replaced, x, self.said[k])
-            self.trust[k][at] = np.where(hit, np.minimum(sure + 1, 3), np.where(replaced, 1, sure - 1))
-        self.before, self.last = self.last, x
+        hit = self.said == x
+        self.rates[self.rate_at] = self.rate + ((hit * 65_000 - self.rate) >> 5)
+        unsure = np.where(self.entry & 2, self.entry - 1, x * 4 + 1)
+        self.entries[self.at] = np.where(hit, np.minimum(self.entry + 1, self.entry | 3), unsure)
+        self.context[1] = self.context[0] + self.context[0] // 3 + x * 30011
+        self.context[0] = x * 40503
 
 
 def encode(ids: np.ndarray) -> bytes:
@@ -113,27 +110,28 @@ def encode(ids: np.ndarray) -> bytes:
 def _encode_blocks(ranks: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     blocks, length = ranks.shape
     model = _Model(blocks, shares)
-    low, span = np.zeros(blocks, U), np.full(blocks, 1 << (LOW_BITS + 32), U)
-    out = np.zeros((blocks, length * MASS_BITS // 32 + 8), U)
+    low, span = np.zeros(blocks, np.int64), np.full(blocks, 1 << (LOW_BITS + 32))
+    out = np.zeros((blocks, length * MASS_BITS // 32 + 8), np.int64)
     used = np.zeros(blocks, np.int64)
     for x in np.ascontiguousarray(ranks.T):
         model.predict()
         start, width = model.interval(x)
-        unit = span >> U(MASS_BITS)
+        unit = span >> MASS_BITS
         low += unit * start
         span = unit * width
-        full = np.flatnonzero(span < U(1 << LOW_BITS))
+        full = np.flatnonzero(span < 1 << LOW_BITS)
         if len(full):
-            out[full, used[full]] = low[full] >> U(LOW_BITS)
+            value = low[full]
+            out[full, used[full]] = value >> LOW_BITS
             used[full] += 1
-            low[full] = (low[full] & U((1 << LOW_BITS) - 1)) << U(32)
-            span[full] <<= U(32)
+            low[full] = (value & LOW_MASK) << 32
+            span[full] <<= 32
         model.learn(x)
     every = np.arange(blocks)
-    out[every, used] = low >> U(LOW_BITS)
-    out[every, used + 1] = (low & U((1 << LOW_BITS) - 1)) << U(32 - LOW_BITS)
-    while (over := out >> U(32)).any():  # carries move into the digits before them
-        out &= U(0xFFFFFFFF)
+    out[every, used] = low >> LOW_BITS
+    out[every, used + 1] = (low & LOW_MASK) << SPARE_BITS
+    while (over := out >> 32).any():  # carries move into the digits before them
+        out &= 0xFFFFFFFF
         out[:, :-1] += over[:, 1:]
     return out.astype(np.uint32), used + 2
 
@@ -148,7 +146,7 @@ def decode(data: bytes) -> np.ndarray:
     used, checks = table[2 * kinds : 2 * kinds + blocks], table[2 * kinds + blocks :]
     if not blocks:
         return np.zeros(0, np.uint32)
-    digits = np.zeros((blocks, int(used.max()) + 2), U)
+    digits = np.zeros((blocks, int(used.max()) + 2), np.int64)
     digits[np.arange(digits.shape[1]) < used[:, None]] = np.frombuffer(data[head + size :], "<u4")
     ids = values[_decode_blocks(digits, length, shares)].reshape(-1)[:n]
     for k, check in enumerate(checks):
@@ -161,34 +159,32 @@ def _decode_blocks(digits: np.ndarray, length: int, shares: np.ndarray) -> np.nd
     blocks = len(digits)
     model = _Model(blocks, shares)
     owner = np.repeat(np.arange(len(shares)), shares)
-    spare = U(32 - LOW_BITS)
-    code = (digits[:, 0] << U(LOW_BITS)) | (digits[:, 1] >> spare)
-    span = np.full(blocks, 1 << (LOW_BITS + 32), U)
+    code = (digits[:, 0] << LOW_BITS) | (digits[:, 1] >> SPARE_BITS)
+    span = np.full(blocks, 1 << (LOW_BITS + 32))
     next_digit = np.ones(blocks, np.int64)
     last_digit = digits.shape[1] - 2
     ranks = np.empty((length, blocks), np.int64)
     for t in range(length):
         model.predict()
-        unit = span >> U(MASS_BITS)
-        v = np.minimum(code // unit, U((1 << MASS_BITS) - 1))
-        rest, inside = v.copy(), []
-        for said, part in zip(model.said, model.part, strict=True):
-            start, width = model.interval(said)
-            inside.append((v >= start) & (v < start + width))
-            rest -= part * (v >= start + width)
-        rest[inside[0] | inside[1]] = 0
-        share = (((rest + U(1)) << U(SHARE_BITS)) - U(1)) // model.rest
-        x = np.where(inside[0], model.said[0], np.where(inside[1], model.said[1], owner[np.minimum(share, U(len(owner) - 1))]))
+        unit = span >> MASS_BITS
+        # Damaged data may lead anywhere; the bounds keep it inside the tables until the checksum tells.
+        v = np.clip(code // unit, 0, (1 << MASS_BITS) - 1)
+        start, width = model.interval(model.said)
+        after = v >= start + width
+        one, two = (v >= start) & ~after
+        rest = v - model.first * after[0] - model.second * after[1]
+        share = (((rest + 1) << SHARE_BITS) - 1) // model.rest
+        x = np.where(one, model.said[0], np.where(two, model.said[1], owner[np.clip(share, 0, len(owner) - 1)]))
         start, width = model.interval(x)
         code -= unit * start
         span = unit * width
-        full = np.flatnonzero(span < U(1 << LOW_BITS))
+        full = np.flatnonzero(span < 1 << LOW_BITS)
         if len(full):
             at = np.minimum(next_digit[full], last_digit)
-            taken = ((digits[full, at] & U((1 << int(spare)) - 1)) << U(LOW_BITS)) | (digits[full, at + 1] >> spare)
-            code[full] = (code[full] << U(32)) | taken
+            taken = ((digits[full, at] & ((1 << SPARE_BITS) - 1)) << LOW_BITS) | (digits[full, at + 1] >> SPARE_BITS)
+            code[full] = (code[full] << 32) | taken
             next_digit[full] += 1
-            span[full] <<= U(32)
+            span[full] <<= 32
         model.learn(x)
         ranks[t] = x
     return ranks.T
