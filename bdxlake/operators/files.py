@@ -12,7 +12,7 @@ FILE_COLUMNS = ["Reporting_Period_End_Date_Folder", "Group_By_Selection_Folder",
 
 
 def with_file_names(
-    rows: DataFrame, key: str, group: str | None, prefix: bool, combined: bool, drop_blank_group: bool = True
+    rows: DataFrame, key: str, group: str | None, prefix: bool, combined: bool
 ) -> DataFrame:
     """Add the period folder, group folder and file name of every row.
 
@@ -20,16 +20,13 @@ def with_file_names(
     the `group` column, '' when there is no grouping or the value is NULL or
     'None'. The file name is '[<Coverholder>-]<key>-(RptDate-yyyy-MM-dd)' with
     '_' in the key turned into '-' and NULL into '0'; combined mode gives just
-    'RptDate-yyyy-MM-dd'. Rows without a period, and rows whose group value is
-    the empty string, belong to no file and are dropped (the latter unless
-    `drop_blank_group` is off, for naming rows outside an export).
+    'RptDate-yyyy-MM-dd'. Rows without a period belong to no file and
+    are dropped.
     """
     d = F.date_format(PERIOD, "yyyy-MM-dd")
     rows = rows.where(F.col(PERIOD).isNotNull())
     if group:
         g = F.col(group)
-        if drop_blank_group:
-            rows = rows.where(g.isNull() | (g != ""))
         folder = F.coalesce(F.when(g != "None", g), F.lit(""))
     else:
         folder = F.lit("")

@@ -42,10 +42,10 @@ def filter_umrs(df: DataFrame, umrs: Sequence[str] | None, column: str) -> DataF
 
 
 def filter_periods(claims: DataFrame, dates: Sequence[date | str] | None) -> DataFrame:
-    """Keep claim rows of the listed reporting periods; NULL periods never match."""
+    """Keep claim rows of the listed reporting periods; NULL periods never match, nor do items that are no date."""
     if dates is None:
         return claims
-    wanted = [F.lit(d).cast("date") for d in dates]
+    wanted = [F.lit(d).try_cast("date") for d in dates]
     if not wanted:
         return claims.where(F.lit(False))
     return claims.where(F.col("Reporting_Period_End_Date").isin(wanted))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bdxlake.session import materialize
+
 
 def resolve_roots(parties: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """(role, id, root_id, root_name, depth, status) for every party.
@@ -58,8 +60,8 @@ def resolve_roots(parties: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         done = batch if done is None else done.unionByName(batch)
         rounds += 1
         if rounds % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
-            done = done.checkpoint(eager=True)
+            state = materialize(state)
+            done = materialize(done)
         if state.isEmpty():
             break
     return done.select("role", "id", "root_id", "root_name", F.col("depth").cast("int").alias("depth"), "status")

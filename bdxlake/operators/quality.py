@@ -70,6 +70,8 @@ def filter_by_flags(
     """
     if allowed is None:
         return claims
+    if not grain:
+        raise ValueError("screening by flags needs at least one grain column")
     keep = (
         labels.where(F.col("Flag").isin(list(allowed)))
         .select(*[blank_to_zero(g).alias(f"_g{i}") for i, g in enumerate(grain)])

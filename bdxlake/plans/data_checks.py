@@ -114,9 +114,11 @@ def broker_claim_counts(spark: SparkSession, source: str) -> DataFrame:
 def approx_claims_per_umr(spark: SparkSession, source: str) -> DataFrame:
     """Per UMR, a HyperLogLog++ estimate of distinct claims (1% relative standard error) and exact rows."""
     claims = load_tables(spark, source).claims.where(F.col(UMR).isNotNull())
-    return claims.groupBy(UMR).agg(
+    # Copies go first: next to an exact distinct count, Spark would keep a sketch for every single row.
+    rows = claims.select(UMR, "id", "Claim_Reference").dropDuplicates([UMR, "id"])
+    return rows.groupBy(UMR).agg(
         F.approx_count_distinct("Claim_Reference", rsd=0.01).cast("double").alias("claims_estimate"),
-        F.count_distinct("id").alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
     )
 
 

@@ -185,9 +185,9 @@ def prepare_export(
     dates and a `modified_on` range. `row_roles` lists the roles whose party
     selection also filters claim rows.
 
-    With `materialize` (the default), the rows are checkpointed once to the
-    session's shared checkpoint folder, because the anchor, the billing
-    sums, the file numbers and the output all read them; the checkpoint
+    With `materialize` (the default), the rows are stored once in the
+    session's shared folder, because the anchor, the billing
+    sums, the file numbers and the output all read them; storing
     also cuts the lineage, so a lost executor never recomputes the scan.
     """
     filters = dict(filters or {})
@@ -217,6 +217,8 @@ def prepare_export(
         labels = worst_flag(claims, t.checks, list(flag_grain))
         claims = filter_by_flags(claims, labels, list(flag_grain), list(flags))
 
+    # Rows without a period belong to no report file, so their keys must not bring in billing either.
+    claims = claims.where(F.col(PERIOD).isNotNull())
     parts = key_parts()
     needed = set(chosen) | {PERIOD, "Coverholder_Name", "TPA_Name", UMR, "UMR_Risk_Section"}
     needed |= {"Risk_Code", "Section_No", "Lloyds_Cat_Code", "Settlement_Currency", "Year_of_Account"}

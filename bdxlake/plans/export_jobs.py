@@ -212,7 +212,7 @@ def _section_broker_files(claims: DataFrame) -> DataFrame:
     rows = claims.select("id", PERIOD, UMR, "Section_No").dropDuplicates(["id"]).withColumns(
         {"sn": key_parts()["sn"], "Broker": F.coalesce(broker(), F.lit(""))}
     )
-    return with_file_names(rows, "sn", "Broker", prefix=False, combined=False, drop_blank_group=False)
+    return with_file_names(rows, "sn", "Broker", prefix=False, combined=False)
 
 
 def export_file_names(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from bdxlake.operators import access
 from bdxlake.operators.filters import filter_date_range, filter_periods, ordered_range
 from bdxlake.plans.contract_jobs import smallest_roots
-from bdxlake.plans.facets import contract_periods, filter_facets, own_role_facet, party_facet, value_facets
+from bdxlake.plans.facets import (
+    contract_periods,
+    filter_facets,
+    own_role_facet,
+    party_facet,
+    scoped_periods,
+    value_facets,
+)
 from bdxlake.sources.tables import load_tables
 
 PERIOD = "Reporting_Period_End_Date"
@@ -39,13 +46,13 @@ def own_role_facet_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _active_periods(t, claims: DataFrame) -> DataFrame:
-    return contract_periods(claims, access.contracts_in_scope(t.register, "Active"))
+    return scoped_periods(claims, access.contracts_in_scope(t.register, "Active"))
 
 
 def contract_periods_job(spark: SparkSession, source: str) -> DataFrame:
     """Register keys with claims per period, with UMR and section, over active contracts."""
     t = load_tables(spark, source)
-    return _active_periods(t, t.claims)
+    return contract_periods(t.claims, access.contracts_in_scope(t.register, "Active"))
 
 
 def party_facet_job(spark: SparkSession, source: str) -> DataFrame:

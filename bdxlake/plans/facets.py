@@ -71,7 +71,14 @@ def restrict_to_scope(contracts: DataFrame, scoped: DataFrame) -> DataFrame:
 
 
 def contract_periods(claims: DataFrame, contracts: DataFrame) -> DataFrame:
-    """(UMR_Risk_Cat_Section, period, UMR, UMR_Risk_Section): register keys with claims, per period."""
+    """One row per register key with claims and period, with the key's UMR and section from rows that name them."""
+    return scoped_periods(claims, contracts).groupBy("UMR_Risk_Cat_Section", PERIOD).agg(
+        F.max(UMR).alias(UMR), F.max("UMR_Risk_Section").alias("UMR_Risk_Section")
+    )
+
+
+def scoped_periods(claims: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Distinct (UMR_Risk_Cat_Section, period, UMR, UMR_Risk_Section) as written on the contracts' claim rows."""
     return access.claims_in_scope(claims, contracts).select(
         "UMR_Risk_Cat_Section", PERIOD, UMR, "UMR_Risk_Section"
     ).distinct()
@@ -179,12 +186,12 @@ def filter_facets(
         value = filters.get(name)
         if value is None:
             continue
-        if isinstance(value, str) and name in range_names:
+        if name == "modified_on" or isinstance(value, str) and name in range_names:
             start, end = ordered_range(value)
             claims = filter_date_range(claims, name, start, end)
         elif name == PERIOD:
             claims = filter_periods(claims, _names(value))
-    periods = contract_periods(claims, contracts)
+    periods = scoped_periods(claims, contracts)
     if materialize:
         # Three facets read the surviving contract periods: compute them once.
         periods = compute_once(periods)

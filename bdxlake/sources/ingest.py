@@ -30,13 +30,13 @@ def ingest_claim_rows(spark: SparkSession, source: str, target: str | None = Non
     """
     target = target or area(spark, "claims")
     raw = read_table(spark, source, "bdx_rows").withColumn("_reason", quarantine_reason())
-    rows = raw.dropDuplicates(["id"])
     clean = f"{target}/clean"
     held = f"{target}/quarantine"
     # Rebalance, not repartition: adaptive execution splits a heavy period
     # over several writers and packs light ones together.
     (
-        rows.where(F.col("_reason").isNull())
+        raw.where(F.col("_reason").isNull())
+        .dropDuplicates(["id"])
         .drop("_reason")
         .hint("rebalance", PERIOD)
         .write.mode("overwrite")
@@ -44,9 +44,9 @@ def ingest_claim_rows(spark: SparkSession, source: str, target: str | None = Non
         .partitionBy(PERIOD)
         .parquet(clean)
     )
-    rows.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").write.mode(
-        "overwrite"
-    ).parquet(held)
+    # Copies are equal in every column, so each table drops only its own.
+    quarantined = raw.where(F.col("_reason").isNotNull()).dropDuplicates(["id"]).withColumnRenamed("_reason", "reason")
+    quarantined.write.mode("overwrite").parquet(held)
     return clean, held
 
 

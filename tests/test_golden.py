@@ -1,9 +1,13 @@
 """Hand-worked cases over the tiny bordereau in golden.py."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from bdxlake.operators.filters import filter_periods
+from bdxlake.operators.quality import filter_by_flags
 from bdxlake.plans.contracts import contract_page
 from bdxlake.plans.export import export_rows
 from bdxlake.plans.facets import filter_facets
@@ -108,3 +112,27 @@ def test_contract_page(t):
     total, rows = contract_page(t, "All", "All", "False", "All", page=1, page_size=10)
     assert total.collect()[0]["TotalRecords"] == 1
     assert [r["id"] for r in rows.collect()] == [2]
+
+
+def test_billing_of_undated_claims_stays_out_of_export_totals(t):
+    """An undated claim on a key of its own, with billing, changes no total. The rows are made up."""
+    columns = ["Unique_Market_Reference_UMR"]
+    want = sorted(map(tuple, export_rows(t, columns, export_by="").collect()), key=str)
+    claims = t.claims.withColumn("Reporting_Period_End_Date", F.lit(None).cast("date"))
+    claims = claims.withColumn("id", F.col("id") + 100).withColumn("Year_of_Account", F.lit(1999))
+    key = F.regexp_replace("bdx_key", "_[0-9]+$", "_1999")
+    more = replace(t, claims=t.claims.union(claims), billing=t.billing.union(t.billing.withColumn("bdx_key", key)))
+    got = sorted(map(tuple, export_rows(more, columns, export_by="").collect()), key=str)
+    assert got == want
+
+
+def test_facets_take_a_date_pair_like_text(t):
+    text = facets(filter_facets(t, {"modified_on": "2001-01-01,2001-02-01"}))
+    assert facets(filter_facets(t, {"modified_on": ("2001-01-01", "2001-02-01")})) == text
+    assert text != facets(filter_facets(t, {}))
+
+
+def test_blank_period_matches_nothing_and_flags_need_a_grain(t):
+    assert filter_periods(t.claims, [""]).count() == 0
+    with pytest.raises(ValueError):
+        filter_by_flags(t.claims, t.claims, [], ["No Flag"])

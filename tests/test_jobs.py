@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bdxlake.jobs import JOBS
+from bdxlake.operators.model import critical_flag_model
 from bdxlake.plans import batch
 from bdxlake.plans.data_checks import approx_claims_per_umr, billing_amount_quantiles
-from bdxlake.operators.model import critical_flag_model
-from bdxlake.sources.tables import load_tables
+from bdxlake.sources.sinks import read_export
+from bdxlake.sources.tables import SCHEMAS, load_tables
 from bdxlake.streaming import jobs as streams
 
 
@@ -64,14 +65,45 @@ def test_streams_equal_batch_and_survive_rerun(spark, small):
         assert again == want
 
 
-def test_request_batch_rerun_completes_the_same_set(spark, small):
-    first = sorted(map(tuple, batch.export_request_batch(spark, small).collect()), key=str)
-    again = sorted(map(tuple, batch.export_request_batch(spark, small).collect()), key=str)
-    assert first == again
-    statuses = {r[1] for r in first}
-    assert statuses <= {"stored", "rejected", "failed"}
-    ids = spark.read.parquet(f"{small}/export_requests.parquet").select("request_id").distinct().count()
-    assert len({r[0] for r in first}) == ids
+def _small_batch(spark, small, folder):
+    """Two runnable requests, and one whose parameters cannot be read as dates, over a copy of the tables."""
+    for name in SCHEMAS:
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    requests = spark.read.parquet(f"{small}/export_requests.parquet")
+    one = requests.filter("role = 'admin'").limit(1).drop("request_id", "parameters", "export_by", "group_by_selection")
+    kinds = [
+        (1, "umr", "[]"),
+        (2, "", "[]"),
+        (3, "umr", '[{"name": "Reporting_Period_End_Date", "type": "date", "value": []}]'),
+    ]
+    ids = spark.createDataFrame(kinds, "request_id long, export_by string, parameters string")
+    rows = ids.join(one, how="left").withColumn("group_by_selection", F.lit(""))
+    rows.select(*requests.columns).write.mode("overwrite").parquet(f"{folder}/export_requests.parquet")
+
+
+def test_request_batch_replaces_results_whose_tables_changed(spark, small, tmp_path):
+    folder = str(tmp_path / "tables")
+    _small_batch(spark, small, folder)
+    first = {r.request_id: r for r in batch.export_request_batch(spark, folder).collect()}
+    assert set(first) == {1, 2, 3}
+    assert first[1].status == first[2].status == "stored"
+    assert read_export(spark, 1).count() == first[1].rows > 0
+    again = {r.request_id: r for r in batch.export_request_batch(spark, folder).collect()}
+    assert again == first
+
+    spark.read.parquet(f"{small}/bdx_rows.parquet").filter("id % 2 = 0").write.mode("overwrite").parquet(
+        f"{folder}/bdx_rows.parquet"
+    )
+    fewer = {r.request_id: r for r in batch.export_request_batch(spark, folder).collect()}
+    assert fewer[1].rows < first[1].rows
+    assert read_export(spark, 1).count() == fewer[1].rows
+
+
+def test_request_batch_accounts_for_every_request(spark, small):
+    ids = {r.request_id for r in spark.read.parquet(f"{small}/export_requests.parquet").select("request_id").collect()}
+    rows = batch.export_request_batch(spark, small).collect()
+    assert {r.request_id for r in rows} == ids
+    assert {r.status for r in rows} <= {"stored", "rejected", "failed"}
 
 
 @pytest.mark.parametrize("name", ["claim_export", "contract_page", "filter_facets_tpa", "export_combined"])
