@@ -35,8 +35,14 @@ def labelled_sample(
         "doc_id", F.col(label).alias("label"), key.alias("order")
     )
     if per_label:
+        # Only rows whose hash is small enough to be among the first are ranked, about twice as many as wanted.
+        # The counts have a row per label, of which a model can only have few.
+        counts = known.groupBy("label").agg(F.count("*").alias("rows"))
+        place = F.col("order") / 2.0**64 + 0.5
+        known = known.join(F.broadcast(counts), "label").filter(place * F.col("rows") <= 2.0 * max_rows + 50).drop("rows")
         rank = F.row_number().over(Window.partitionBy("label").orderBy("order", "doc_id"))
-        chosen = known.withColumn("rank", rank).filter(F.col("rank") <= max_rows).drop("rank")
+        chosen = known.withColumn("rank", rank).filter(F.col("rank") <= max_rows)
+        chosen = chosen.select("doc_id", "label", "order")
     else:
         chosen = known.orderBy("order", "doc_id").limit(max_rows)
     texts = docs.select(F.col("doc_id").alias("id"), "text", "n_chars")
