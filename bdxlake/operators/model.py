@@ -2,7 +2,8 @@
 
 Labels are the latest check per claim. Features are data-quality signals
 of the claim columns (missing or negative money, missing parties and dates,
-dates out of order, party names the party register does not know). A logistic regression is trained
+dates out of order) and the hashed party names, since some names stand for
+parties nobody could identify. A logistic regression is trained
 with Spark ML on labeled ids outside the held-out fifth (id % 5 = 0), and
 scored on unlabeled and held-out ids; the held-out area under the ROC curve
 is measured on the same run.
@@ -14,12 +15,15 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bdxlake.functions.keys import TESTED_RESERVES, UMR
+from bdxlake.functions.text import fold
+
+PARTY_NAMES = ["Coverholder_Name", "TPA_Name"]
 
 
 def _flag(c: Column) -> Column:
@@ -63,29 +67,20 @@ class FlagModelResult:
     held_out_auc: float
 
 
-def with_party_checks(claims: DataFrame, parties: DataFrame) -> DataFrame:
-    """Add 0/1 signals for coverholder and TPA names that name no known party."""
-    for role, raw, out in (("Coverholder", "Coverholder_Name", "unknown_coverholder"), ("TPA", "TPA_Name", "unknown_tpa")):
-        known = parties.where(F.col("role") == role).select(F.upper(F.rtrim("name")).alias(f"_{out}")).distinct()
-        claims = claims.join(known, F.upper(F.rtrim(raw)) == F.col(f"_{out}"), "left").withColumn(
-            out, (F.col(raw).isNotNull() & F.col(f"_{out}").isNull()).cast("double")
-        ).drop(f"_{out}")
-    return claims
-
-
 def critical_flag_model(
-    claims: DataFrame, checks: DataFrame, parties: DataFrame, holdout_mod: int = 5
+    claims: DataFrame, checks: DataFrame, holdout_mod: int = 5, name_features: int = 4096
 ) -> FlagModelResult:
     """Train on labeled ids outside the held-out set; score unlabeled and held-out ids."""
     feats = quality_features()
-    rows = claims.dropDuplicates(["id"]).select("id", "Coverholder_Name", "TPA_Name", *[v.alias(k) for k, v in feats.items()])
-    rows = with_party_checks(rows, parties)
-    feats = {**feats, "unknown_coverholder": None, "unknown_tpa": None}
+    signals = [v.alias(k) for k, v in feats.items()]
+    names = [fold(c).alias(c) for c in PARTY_NAMES]
+    rows = claims.select("id", *signals, *names).dropDuplicates(["id"])
     rows = rows.join(latest_labels(checks), "id", "left")
     held = (F.col("id") % holdout_mod) == 0
     labeled = F.col("label").isNotNull()
-    assembler = VectorAssembler(inputCols=list(feats), outputCol="features")
-    data = assembler.transform(rows)
+    hasher = FeatureHasher(inputCols=PARTY_NAMES, outputCol="names", numFeatures=name_features)
+    assembler = VectorAssembler(inputCols=[*feats, "names"], outputCol="features")
+    data = assembler.transform(hasher.transform(rows))
     train = data.where(labeled & ~held)
     model = LogisticRegression(maxIter=50, regParam=0.001, labelCol="label").fit(train)
     scored = model.transform(data.where(~labeled | held)).withColumn(

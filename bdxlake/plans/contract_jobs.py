@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from bdxlake.functions.keys import UMR, claim_open_flag, reserve_flag, with_contract_keys
 from bdxlake.functions.text import fold
-from bdxlake.operators.filters import filter_contract_status, filter_open_status, one_row_per_key, search_contracts
+from bdxlake.operators.filters import (
+    filter_contract_status,
+    filter_open_status,
+    one_row_per_key,
+    search_contracts,
+    sort_and_page,
+    total_records,
+)
 from bdxlake.operators.status import attach_contract_status, contract_status, displayed
-from bdxlake.plans.contracts import contract_page, filtered_contracts
+from bdxlake.plans.contracts import filtered_contracts
 from bdxlake.sources.tables import REGISTER_COLUMNS, load_tables
 
+PAGE_SORT = (("umr", "asc"),)
 PAGE_COLUMNS = REGISTER_COLUMNS + ["reserve_status", "claim_status"]
 
 
@@ -24,25 +32,20 @@ def smallest_roots(t, role: str, n: int) -> DataFrame:
 def active_reserved_page(spark: SparkSession, source: str) -> DataFrame:
     """Admin page: active contracts still carrying reserves, first 20 by UMR then id."""
     t = load_tables(spark, source)
-    _, rows = contract_page(t, "Active", "All", "True", "All", page=1, page_size=20)
-    return rows.select(*PAGE_COLUMNS)
+    return sort_and_page(filtered_contracts(t, "Active", "All", "True", "All"), PAGE_SORT, 1, 20).select(*PAGE_COLUMNS)
 
 
 def active_reserved_count(spark: SparkSession, source: str) -> DataFrame:
     """TotalRecords of the admin page above, before paging."""
     t = load_tables(spark, source)
-    total, _ = contract_page(t, "Active", "All", "True", "All", page=1, page_size=20)
-    return total
+    return total_records(filtered_contracts(t, "Active", "All", "True", "All"))
 
 
 def open_claims_search_page(spark: SparkSession, source: str) -> DataFrame:
     """Contracts with open claims whose codes contain 'gl', by claim status descending, rows 51-100."""
     t = load_tables(spark, source)
-    _, rows = contract_page(
-        t, "All", "All", "All", "True", page=2, page_size=50, search="gl",
-        sort=(("claim_status", "desc"), ("umr", "asc")),
-    )
-    return rows.select(*PAGE_COLUMNS)
+    rows = filtered_contracts(t, "All", "All", "All", "True", search="gl")
+    return sort_and_page(rows, (("claim_status", "desc"), ("umr", "asc")), 2, 50).select(*PAGE_COLUMNS)
 
 
 def coverholder_page(spark: SparkSession, source: str) -> DataFrame:

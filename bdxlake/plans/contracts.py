@@ -2,8 +2,8 @@
 
 Claims of every period roll up to one reserve and one open-claim status per
 BDX key in a single aggregation; the register joins to it, is filtered,
-searched and paged. The total is a separate one-row aggregate of the same
-filtered plan, before paging.
+searched and paged. The page and its total both read the filtered contracts,
+which are stored first, so claims are read once for the two.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from bdxlake.operators.filters import (
     total_records,
 )
 from bdxlake.operators.status import attach_contract_status, contract_status, displayed
+from bdxlake.session import materialize
 from bdxlake.sources.tables import Tables
 
 
@@ -78,6 +79,12 @@ def contract_page(
     search: str | None = None,
     sort: Sequence[tuple[str, str]] = (("umr", "asc"),),
 ) -> tuple[DataFrame, DataFrame]:
-    """(total, rows): the TotalRecords count and one sorted page of contracts."""
-    rows = filtered_contracts(t, umr_criteria, fcp_status, reserve, claim_status, role, role_value, search)
+    """(total, rows): the TotalRecords count and one sorted page of contracts.
+
+    Who needs only one of them applies `total_records` or `sort_and_page` to
+    `filtered_contracts`, which stores nothing.
+    """
+    rows = materialize(
+        filtered_contracts(t, umr_criteria, fcp_status, reserve, claim_status, role, role_value, search)
+    )
     return total_records(rows), sort_and_page(rows, sort, page, page_size)

@@ -143,12 +143,12 @@ def monthly_billing_balances(spark: SparkSession, source: str) -> DataFrame:
     Postings are summed per key and period first; the running total is a
     window over the few periods of one key.
     """
-    billing = load_tables(spark, source).billing
-    return billing_balances(billing)
+    return running_balances(monthly_amounts(load_tables(spark, source).billing))
 
 
-def billing_balances(billing: DataFrame) -> DataFrame:
-    monthly = (
+def monthly_amounts(billing: DataFrame) -> DataFrame:
+    """Billed amount and number of postings per BDX key and period."""
+    return (
         billing.where(F.col("bdx_key").isNotNull() & F.col("reporting_period_end_date").isNotNull())
         .groupBy(fold("bdx_key").alias("bdx_key"), "reporting_period_end_date")
         .agg(
@@ -156,6 +156,10 @@ def billing_balances(billing: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("entries"),
         )
     )
+
+
+def running_balances(monthly: DataFrame) -> DataFrame:
+    """Monthly amounts with the running total of their key."""
     w = Window.partitionBy("bdx_key").orderBy("reporting_period_end_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -177,7 +181,7 @@ def critical_flag_scores(spark: SparkSession, source: str) -> DataFrame:
     from bdxlake.session import area
 
     t = load_tables(spark, source)
-    result = critical_flag_model(t.claims, t.checks, t.parties)
+    result = critical_flag_model(t.claims, t.checks)
     spark.createDataFrame([(json.dumps({"held_out_auc": result.held_out_auc}),)], "value string").write.mode(
         "overwrite"
     ).text(area(spark, "critical_flag_model", "metrics"))

@@ -19,6 +19,7 @@ from bdxlake.operators.files import distinct_export_rows, file_numbers, with_fil
 from bdxlake.operators.quality import attach_integrity_flags, filter_by_flags, worst_flag
 from bdxlake.plans.contract_jobs import smallest_roots
 from bdxlake.plans.export import export_manifest, export_rows
+from bdxlake.session import tag
 from bdxlake.sources.sinks import read_export, write_export
 from bdxlake.sources.tables import load_tables
 
@@ -34,7 +35,8 @@ WIDE = [
 ]
 
 
-def _stored(df: DataFrame, export_id: str) -> DataFrame:
+def _stored(df: DataFrame, name: str, source: str) -> DataFrame:
+    export_id = f"{name}-{tag(source)}"  # one result per source
     write_export(df, export_id)
     return read_export(df.sparkSession, export_id)
 
@@ -44,7 +46,7 @@ def _admin_export(spark: SparkSession, source: str, export_by: str, group: str,
     rows = export_rows(
         t, BASIC, export_by=export_by, group_by_selection=group, umr_criteria="Active", materialize=True
     )
-    return _stored(rows, export_id)
+    return _stored(rows, export_id, source)
 
 
 def export_by_section_no(spark: SparkSession, source: str) -> DataFrame:
@@ -74,7 +76,7 @@ def _screened_export(spark: SparkSession, source: str, export_by: str, group: st
         t, WIDE, flags=SCREEN, flag_grain=GRAIN, export_by=export_by, group_by_selection=group,
         umr_criteria="Active", materialize=True,
     )
-    return _stored(rows, export_id)
+    return _stored(rows, export_id, source)
 
 
 def export_by_bdx_key(spark, source):

@@ -8,6 +8,7 @@ survive the loss of any executor.
 from __future__ import annotations
 
 import atexit
+import hashlib
 import re
 import uuid
 
@@ -44,6 +45,16 @@ def area(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "bdxlake", *[safe_name(p) for p in parts]])
 
 
+def tag(text: str) -> str:
+    """A short folder name for any text, such as the location of a source."""
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, store it as parquet in the shared folder and return a frame that reads it.
 
@@ -54,12 +65,12 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = area(spark, "steps", uuid.uuid4().hex)
     df.write.parquet(path)
-    atexit.register(_remove_own, spark, path)
+    atexit.register(remove_own, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a step's files, which this process wrote, while its session still runs."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove files that this process wrote, if its session still runs."""
     sc = spark.sparkContext
     if sc._jsc is None:
         return

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bdxlake.functions.keys import UMR
-from bdxlake.session import area
+from bdxlake.session import area, tag
 from bdxlake.sources.tables import CLAIM_COLUMNS, read_table
 
 PERIOD = "Reporting_Period_End_Date"
@@ -28,7 +28,7 @@ def ingest_claim_rows(spark: SparkSession, source: str, target: str | None = Non
     or period go to quarantine with their reason. The clean table is
     partitioned by reporting period; a rerun replaces both outputs.
     """
-    target = target or area(spark, "claims")
+    target = target or area(spark, "claims", tag(source))
     raw = read_table(spark, source, "bdx_rows").withColumn("_reason", quarantine_reason())
     clean = f"{target}/clean"
     held = f"{target}/quarantine"
@@ -79,7 +79,7 @@ def upsert_claim_rows(spark: SparkSession, source: str, target: str | None = Non
     stored table as a whole, so rerunning after a stop, or on the same feed,
     leaves the same table.
     """
-    target = target or area(spark, "claims_merged")
+    target = target or area(spark, "claims_merged", tag(source))
     merged = newest_versions(read_table(spark, source, "bdx_rows"), read_table(spark, source, "bdx_row_updates"))
     merged.write.mode("overwrite").parquet(f"{target}/table")
     return f"{target}/table"

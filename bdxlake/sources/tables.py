@@ -7,6 +7,7 @@ optimizer prunes columns and pushes filters into each parquet read.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -211,3 +212,17 @@ def load_tables(spark: SparkSession, source: str) -> Tables:
         requests=read_table(spark, source, "export_requests"),
         updates=read_table(spark, source, "bdx_row_updates"),
     )
+
+
+def table_state(spark: SparkSession, source: str, names: Iterable[str]) -> str:
+    """A text that changes whenever one of these tables does: size, file count and time of change."""
+    sc = spark.sparkContext
+    parts = []
+    for name in names:
+        path = sc._jvm.org.apache.hadoop.fs.Path(table_path(source, name))
+        system = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        if system.exists(path):
+            held = system.getContentSummary(path)
+            changed = system.getFileStatus(path).getModificationTime()
+            parts.append(f"{path} {held.getLength()} {held.getFileCount()} {changed}")
+    return "\n".join(parts)

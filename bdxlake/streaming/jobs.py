@@ -3,9 +3,11 @@
 Each job reads its table as a file stream under the declared schema and
 keeps its progress in a checkpoint below the shared folder, so a restart
 resumes after the last committed micro-batch: nothing is lost or counted
-twice. Outputs are written by `foreachBatch` in a way that is safe to
-repeat for the same batch id. Progress is kept per source folder, so two
-sources never share state.
+twice. A micro-batch brings only the keys that changed. They are merged into
+a stored table kept in parts by key, of which only the parts they fall in are
+rewritten, so the table is current after every micro-batch and old versions
+do not pile up. Progress is kept per source folder, so two sources never
+share state.
 
 Jobs run with an available-now trigger: process what has arrived, then stop.
 The same code runs continuously with a processing-time trigger.
@@ -13,35 +15,35 @@ The same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bdxlake.functions.keys import UMR, bdx_key, claim_open_flag, reserve_flag
-from bdxlake.functions.text import fold
 from bdxlake.operators.quality import label
 from bdxlake.operators.status import _status
-from bdxlake.session import area
+from bdxlake.plans.data_checks import monthly_amounts, running_balances
+from bdxlake.session import area, exists, remove_own, tag
 from bdxlake.sources.ingest import newest_versions
-from bdxlake.sources.tables import CLAIM_COLUMNS, SCHEMAS, read_table, table_path
+from bdxlake.sources.tables import CLAIM_COLUMNS, SCHEMAS, read_table, table_path, table_state
 
 PERIOD = "Reporting_Period_End_Date"
+#: Parts of a stored table. A table keeps the number it was first written with.
+PARTS = 64
+FILES_PER_BATCH = 1000
 
-
-def _where(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return area(spark, "streams", job, tag, "checkpoint"), area(spark, "streams", job, tag, "output")
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A table of `source` read as a file stream under its declared schema.
 
     A table stored as a folder of files streams that folder; a table stored
@@ -54,133 +56,134 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(source)
 
 
-def _run(stream: DataFrame, checkpoint: str, write_batch, mode: str) -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
+def replace_rows(keys: Sequence[str]) -> Merge:
+    """A merge in which a changed row takes the place of the stored row with its keys (NULL equals NULL)."""
 
-def _snapshot_writer(output: str, shape=None):
-    # Complete-mode batches hold the whole current result: replacing the output is idempotent.
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (shape(batch) if shape else batch).write.mode("overwrite").parquet(output)
+    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        values = F.struct(*[c for c in changed.columns if c not in keys]).alias("_values")
+        both = stored.select(*keys, values, F.lit(0).alias("_turn")).unionByName(
+            changed.select(*keys, values, F.lit(1).alias("_turn"))
+        )
+        return both.groupBy(*keys).agg(F.max_by("_values", "_turn").alias("_values")).select(*keys, "_values.*")
 
-    return write
+    return merge
 
 
-def contract_status_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Reserve and open-claim status per BDX key, kept current as claim rows arrive."""
-    checkpoint, output = _where(spark, "contract_status", source)
-    rows = read_stream(spark, source, "bdx_rows").select(
-        bdx_key().alias("bdx_key"), reserve_flag().alias("r"), claim_open_flag().alias("c")
-    ).where(F.col("bdx_key").isNotNull())
-    agg = rows.groupBy("bdx_key").agg(
-        F.min("r").alias("r_lo"), F.max("r").alias("r_hi"), F.min("c").alias("c_lo"), F.max("c").alias("c_hi")
+def _write_parts(df: DataFrame, keys: Sequence[str], location: str) -> None:
+    """Write rows into their parts at `location`; parts that no row falls in stay as they are."""
+    part = F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")
+    (
+        df.withColumn("part", part)
+        .hint("rebalance", "part")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("part")
+        .parquet(location)
     )
 
-    def shape(b: DataFrame) -> DataFrame:
-        return b.select(
-            "bdx_key",
-            _status(F.col("r_lo"), F.col("r_hi")).alias("reserve_status"),
-            _status(F.col("c_lo"), F.col("c_hi")).alias("claim_status"),
-        )
 
-    _run(agg, checkpoint, _snapshot_writer(output, shape), "complete")
-    return spark.read.parquet(output)
+def _read_parts(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The stored rows with their part; none if nothing was stored yet."""
+    with_part = StructType([*schema.fields]).add("part", "integer")
+    if not exists(spark, location):
+        return spark.createDataFrame([], with_part)
+    return spark.read.schema(with_part).parquet(location)
 
 
-def billing_stream_balances(spark: SparkSession, source: str) -> DataFrame:
-    """Per BDX key and period: billed amount, running total and postings, as postings arrive.
+def merge_batch(location: str, keys: Sequence[str], merge: Merge) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that merges changed rows into the table at `location`.
 
-    No watermark: a posting a year late still updates its period and every
-    later running total.
+    The merged parts are stored aside before they replace the old ones. If
+    the job stops in between, the repeated micro-batch finds them there, so
+    the table never loses a part and no batch is applied to half a table.
     """
-    checkpoint, output = _where(spark, "billing_balances", source)
-    rows = read_stream(spark, source, "billing_entries").where(
-        F.col("bdx_key").isNotNull() & F.col("reporting_period_end_date").isNotNull()
-    )
-    agg = rows.groupBy(fold("bdx_key").alias("bdx_key"), "reporting_period_end_date").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("entries")
-    )
 
-    def shape(b: DataFrame) -> DataFrame:
-        # The running total needs every period of a key, which the complete snapshot has.
-        expanded = b.select(
-            "bdx_key", "reporting_period_end_date", F.col("amount").alias("amount"), "entries"
-        )
-        return billing_balances_from_monthly(expanded)
-
-    _run(agg, checkpoint, _snapshot_writer(output, shape), "complete")
-    return spark.read.parquet(output)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, columns = batch.sparkSession, batch.columns
+        aside = f"{location}-pending/{batch_id}"
+        if not exists(spark, f"{aside}/merged/_SUCCESS"):
+            batch.write.mode("overwrite").parquet(f"{aside}/changed")
+            changed = spark.read.schema(batch.schema).parquet(f"{aside}/changed")
+            part = F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")
+            touched = [r[0] for r in changed.select(part).distinct().collect()]  # at most PARTS numbers
+            stored = _read_parts(spark, location, batch.schema).where(F.col("part").isin(touched)).select(*columns)
+            merge(stored, changed).select(*columns).write.mode("overwrite").parquet(f"{aside}/merged")
+        _write_parts(spark.read.schema(batch.schema).parquet(f"{aside}/merged"), keys, location)
+        remove_own(spark, aside)
 
+    return write
 
-def billing_balances_from_monthly(monthly: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
 
-    m = monthly.select(
-        "bdx_key", "reporting_period_end_date",
-        F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(28,2)").alias("month_amount"), "entries",
-    )
-    w = Window.partitionBy("bdx_key").orderBy("reporting_period_end_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+def _keep_current(stream: DataFrame, folder: str, keys: Sequence[str], merge: Merge, mode: str = "update") -> DataFrame:
+    """Run `stream` over what has arrived and return the table it keeps in `folder`."""
+    spark, table = stream.sparkSession, f"{folder}/table"
+    query = (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(merge_batch(table, keys, merge))
+        .trigger(availableNow=True)
+        .start()
     )
-    return m.select(
-        "bdx_key", "reporting_period_end_date", "month_amount",
-        F.sum("month_amount").over(w).cast("decimal(28,2)").alias("running_amount"), "entries",
+    query.awaitTermination()
+    return _read_parts(spark, table, stream.schema).select(*stream.columns)
+
+
+def contract_status_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Reserve and open-claim status per BDX key, kept current as claim rows arrive."""
+    rows = read_stream(spark, source, "bdx_rows", files_per_batch).select(
+        bdx_key().alias("bdx_key"), reserve_flag().alias("r"), claim_open_flag().alias("c")
+    ).where(F.col("bdx_key").isNotNull())
+    status = rows.groupBy("bdx_key").agg(
+        _status(F.min("r"), F.max("r")).alias("reserve_status"), _status(F.min("c"), F.max("c")).alias("claim_status")
     )
+    folder = area(spark, "streams", "contract_status", tag(source))
+    return _keep_current(status, folder, ["bdx_key"], replace_rows(["bdx_key"]))
+
+
+def billing_stream_balances(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Per BDX key and period: billed amount, running total and postings, as postings arrive.
+
+    No watermark: a posting a year late still updates its period. The stored
+    table holds monthly amounts; running totals are summed when it is read,
+    so a late posting rewrites one month and not all that follow.
+    """
+    keys = ["bdx_key", "reporting_period_end_date"]
+    monthly = monthly_amounts(read_stream(spark, source, "billing_entries", files_per_batch))
+    folder = area(spark, "streams", "billing_balances", tag(source))
+    return running_balances(_keep_current(monthly, folder, keys, replace_rows(keys)))
 
 
-def flag_label_stream(spark: SparkSession, source: str) -> DataFrame:
+def flag_label_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Worst-flag label per contract and period, updated as check results arrive.
 
-    Checks stream in and join the static claim table; a re-check adds its
-    flags to the group rather than replacing the earlier result.
+    Checks stream in and join the contract and period of each claim, stored
+    once as a narrow table; a re-check adds its flags to the group rather
+    than replacing the earlier result. When the claim table changes, the
+    checks are read again from the start.
     """
-    checkpoint, output = _where(spark, "flag_labels", source)
-    claims = read_table(spark, source, "bdx_rows").select("id", UMR, PERIOD).dropDuplicates(["id"])
-    checks = read_stream(spark, source, "integrity_checks").select(
+    folder = area(spark, "streams", "flag_labels", tag(table_state(spark, source, ["bdx_rows"])))
+    if not exists(spark, f"{folder}/checkpoint"):
+        claims = read_table(spark, source, "bdx_rows").select("id", UMR, PERIOD).dropDuplicates(["id"])
+        claims.write.mode("overwrite").parquet(f"{folder}/claims")
+    checks = read_stream(spark, source, "integrity_checks", files_per_batch).select(
         F.col("data_row_id").alias("id"), "Critical_Error_Flag", "Non_Critical_Flag"
     )
-    joined = checks.join(claims, "id")
-    agg = joined.groupBy(UMR, PERIOD).agg(
-        F.max("Critical_Error_Flag").alias("crit"),
-        F.max(F.when(F.col("Critical_Error_Flag") == 0, F.col("Non_Critical_Flag"))).alias("non"),
+    worst = label(
+        F.max("Critical_Error_Flag"), F.max(F.when(F.col("Critical_Error_Flag") == 0, F.col("Non_Critical_Flag")))
     )
-
-    def shape(b: DataFrame) -> DataFrame:
-        return b.select(UMR, PERIOD, label(F.col("crit"), F.col("non")).alias("Flag"))
-
-    _run(agg, checkpoint, _snapshot_writer(output, shape), "complete")
-    return spark.read.parquet(output)
+    labels = checks.join(spark.read.parquet(f"{folder}/claims"), "id").groupBy(UMR, PERIOD).agg(worst.alias("Flag"))
+    return _keep_current(labels, folder, [UMR, PERIOD], replace_rows([UMR, PERIOD]))
 
 
-def claim_updates_stream_merge(spark: SparkSession, source: str) -> DataFrame:
+def claim_updates_stream_merge(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The claim table with the corrections feed, read as a stream, applied by newest version.
 
-    Each micro-batch keeps the newest version per id of its updates and
-    stores it under its batch id (overwriting that folder on a retry, so a
-    batch is applied exactly once). The merged table, base rows and every
-    stored version reduced to the newest per id, is rewritten after the run.
+    The merged table starts as the claim rows, newest copy per id, and takes
+    in each micro-batch of corrections as it arrives. When the claim rows
+    themselves change, the corrections are applied again from the start.
     """
-    checkpoint, output = _where(spark, "claim_updates", source)
-    versions = f"{output}/versions"
-    merged = f"{output}/merged"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        newest_versions(None, batch).write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
-
-    updates = read_stream(spark, source, "bdx_row_updates")
-    _run(updates, checkpoint, write, "append")
-    base = read_table(spark, source, "bdx_rows")
-    if _is_dir(spark, versions):
-        stored = spark.read.schema(SCHEMAS["bdx_row_updates"]).parquet(versions).select(*CLAIM_COLUMNS)
-        newest_versions(base, stored).write.mode("overwrite").parquet(merged)
-    else:
-        # No correction has arrived yet: the merged table is the base, newest copy per id.
-        newest_versions(None, base).write.mode("overwrite").parquet(merged)
-    return spark.read.parquet(merged).select(*CLAIM_COLUMNS)
+    folder = area(spark, "streams", "claim_updates", tag(table_state(spark, source, ["bdx_rows"])))
+    if not exists(spark, f"{folder}/checkpoint"):
+        _write_parts(newest_versions(None, read_table(spark, source, "bdx_rows")), ["id"], f"{folder}/table")
+    updates = read_stream(spark, source, "bdx_row_updates", files_per_batch).select(*CLAIM_COLUMNS)
+    return _keep_current(updates, folder, ["id"], newest_versions, mode="append")

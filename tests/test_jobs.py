@@ -43,7 +43,7 @@ def test_quantiles_within_rank_bound(spark, small):
 
 def test_model_held_out_auc(spark, data_dir):
     t = load_tables(spark, os.path.join(data_dir, "sf0.01"))
-    result = critical_flag_model(t.claims, t.checks, t.parties)
+    result = critical_flag_model(t.claims, t.checks)
     assert result.held_out_auc >= 0.8
     scores = result.scores
     assert scores.where((F.col("p_critical") < 0) | (F.col("p_critical") > 1)).count() == 0
@@ -118,17 +118,28 @@ def test_period_filter_reaches_the_scan(spark, small):
     assert "PushedFilters: [In(Reporting_Period_End_Date" in plan or "Reporting_Period_End_Date IN" in plan
 
 
-def test_stream_restart_picks_up_only_new_files(spark, small):
-    import tempfile
-
-    # A source folder whose claim table arrives in two deliveries, cut from the small tables.
-    source = tempfile.mkdtemp(prefix="arrivals-")
-    claims = spark.read.parquet(f"{small}/bdx_rows.parquet")
-    target = f"{source}/bdx_rows.parquet"
-    claims.where(F.col("id") % 2 == 0).coalesce(1).write.mode("overwrite").parquet(target)
-    first = streams.contract_status_stream(spark, source).count()
-    assert first > 0
-    claims.where(F.col("id") % 2 == 1).coalesce(1).write.mode("append").parquet(target)
-    after = sorted(map(tuple, streams.contract_status_stream(spark, source).collect()), key=str)
-    want = sorted(map(tuple, JOBS["bdx_key_status"](spark, small).collect()), key=str)
-    assert after == want
+@pytest.mark.parametrize("job, same_as, arriving", [
+    (streams.contract_status_stream, "bdx_key_status", "bdx_rows"),
+    (streams.billing_stream_balances, "monthly_billing_balances", "billing_entries"),
+    (streams.flag_label_stream, "flag_group_labels", "integrity_checks"),
+    (streams.claim_updates_stream_merge, "claim_rows_upsert", "bdx_row_updates"),
+])
+def test_stream_takes_in_a_second_delivery(spark, small, tmp_path, job, same_as, arriving):
+    source = str(tmp_path)
+    spark.read.parquet(f"{small}/bdx_rows.parquet").write.parquet(f"{source}/bdx_rows.parquet")
+    first, second = spark.read.parquet(f"{small}/{arriving}.parquet").randomSplit([0.5, 0.5], seed=1)
+    first.coalesce(1).write.mode("overwrite").parquet(f"{source}/{arriving}.parquet")
+    job(spark, source).collect()
+    second.repartition(2).write.mode("append").parquet(f"{source}/{arriving}.parquet")
+    after = sorted(map(tuple, job(spark, source, files_per_batch=1).collect()), key=str)
+    assert after == sorted(map(tuple, JOBS[same_as](spark, small).collect()), key=str)
+
+
+def test_repeated_micro_batch_finishes_what_a_stop_left(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write = streams.merge_batch(table, ["k"], streams.replace_rows(["k"]))
+    write(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "k string, v int"), 0)
+    # As after a stop between storing the merged rows and replacing the table's parts.
+    spark.createDataFrame([("a", 2), (None, 2)], "k string, v int").write.parquet(f"{table}-pending/1/merged")
+    write(spark.createDataFrame([("a", 2), (None, 2)], "k string, v int"), 1)
+    assert {(r.k, r.v) for r in spark.read.parquet(table).collect()} == {("a", 2), ("b", 1), (None, 2)}
