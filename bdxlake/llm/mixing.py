@@ -19,6 +19,7 @@ from bdxlake.session import materialize
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 ROUNDS = 12
+SLOTS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -106,13 +107,14 @@ def shuffled(x: Column, size: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), x.cast("long"), step)
 
 
-def draw_slots(sources: DataFrame, s: MixSettings) -> DataFrame:
+def draw_slots(sources: DataFrame, s: MixSettings, tasks: int = 1) -> DataFrame:
     """(shard, source_no, block): one row for each block that an output shard takes.
 
     A shard's source counts are a stratified multinomial draw: one random
     point in each of its equal parts of the unit interval, on which each
     source covers its share. Counts vary by chance, but the whole mix stays
-    near its targets. A source is never used up more than `most` times.
+    near its targets. A source is never used up more than `most` times. The
+    shards' slots are looked up in `tasks` tasks.
     """
     every = Window.partitionBy()
     upto = F.sum("target").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0))
@@ -138,7 +140,9 @@ def draw_slots(sources: DataFrame, s: MixSettings) -> DataFrame:
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     drawn = drawn.withColumn("from", F.coalesce(F.sum("taken").over(earlier), F.lit(0)))
     last = F.least(F.col("from") + F.col("taken"), F.col("blocks") * s.most) - 1
-    taken = drawn.filter(last >= F.col("from")).withColumn("slot", F.explode(F.sequence(F.col("from"), last)))
+    # A few rows per shard become many slots each, so they are spread by count, not by their own size.
+    spread = drawn.filter(last >= F.col("from")).repartition(tasks, "shard", "source_no")
+    taken = spread.withColumn("slot", F.explode(F.sequence(F.col("from"), last)))
     turn = F.expr("slot div blocks")
     block = shuffled(F.col("slot") % F.col("blocks"), F.col("blocks"), F.lit(s.seed), F.col("source_no"), turn)
     return taken.select("shard", "source_no", block.alias("block"))
@@ -152,7 +156,9 @@ def _mixed(docs: DataFrame, s: MixSettings) -> DataFrame:
     # Spark broadcasts the sources when their stored size allows it.
     numbered = sized.join(sources, sized.source.eqNullSafe(sources.source)).drop(sources.source)
     pieces = packed(numbered, s.block)
-    times = draw_slots(sources, s).groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    words = sources.agg(F.sum("target")).first()[0] or 0
+    tasks = min(s.shards, int(words / s.block / SLOTS_PER_TASK) + 1)
+    times = draw_slots(sources, s, tasks).groupBy("source_no", "block").agg(F.count("*").alias("times"))
     return pieces.join(times, ["source_no", "block"], "left").withColumn("times", F.coalesce("times", F.lit(0)))
 
 
