@@ -151,7 +151,9 @@ def draw_slots(sources: DataFrame, s: MixSettings, tasks: int = 1) -> DataFrame:
 def _mixed(docs: DataFrame, s: MixSettings) -> DataFrame:
     """Every piece of a document in a block, with how often the mix takes it, and its source's figures."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = materialize(with_row_key(docs).select("doc_id", "source", "content", "copy", size.alias("size")))
+    # Sizes come before the copies are numbered, so no text goes through that shuffle.
+    keyed = with_row_key(docs.withColumn("size", size))
+    sized = materialize(keyed.select("doc_id", "source", "content", "copy", "size"))
     sources = materialize(source_targets(sized, s))
     # Spark broadcasts the sources when their stored size allows it.
     numbered = sized.join(sources, sized.source.eqNullSafe(sources.source)).drop(sources.source)
