@@ -191,7 +191,9 @@ def mix_documents(docs: DataFrame, settings: MixSettings | None = None) -> DataF
         .groupBy("doc_id", "content", "copy")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
-    kept = with_row_key(docs).join(spans, ["doc_id", "content", "copy"])
+    # The whole row travels as one value, so no column of `docs` can clash with those made here.
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
+    kept = with_row_key(rows).join(spans, ["doc_id", "content", "copy"])
     # A space before the first word keeps it apart when it follows another piece.
     spaced = F.concat(F.lit(" "), "text")
     kept = kept.withColumn("pieces", F.regexp_extract_all(spaced, F.lit(f"[\\x20\\x09-\\x0D]*{WORD}"), F.lit(0)))
@@ -200,4 +202,5 @@ def mix_documents(docs: DataFrame, settings: MixSettings | None = None) -> DataF
         "array_join(slice(pieces, int(s.first + 1), int(s.words)), ''), int(s.times)))), '')"
     )
     kept = kept.withColumn("text", F.regexp_replace(text, "^[\\x20\\x09-\\x0D]+", ""))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

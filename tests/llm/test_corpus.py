@@ -101,8 +101,10 @@ def test_mix_meets_targets(spark, data_dir, docs):
 
 def test_mixed_texts_hold_the_words_taken(docs):
     taken = {r.doc_id: r.taken for r in mix_shares(docs).collect()}
-    mixed = mix_documents(docs)
-    assert mixed.columns == docs.columns
+    clashing = {name: F.col("seed") for name in ("size", "content", "copy", "row", "spans", "pieces", "words", "block")}
+    mixed = mix_documents(docs.withColumns(clashing))
+    assert mixed.columns == docs.columns + list(clashing)
+    assert mixed.filter("content <> seed or copy <> seed or pieces <> seed or row <> seed").count() == 0
     assert {r.doc_id: len(r.text.encode().split()) for r in mixed.collect()} == {d: n for d, n in taken.items() if n}
 
 
