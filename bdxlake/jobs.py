@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bdxlake.plans import (
     batch,
+    callers,
     claim_jobs,
     contract_jobs,
     data_checks,
     export_jobs,
     facet_jobs,
+    listings,
     load_jobs,
     request_jobs,
 )
@@ -123,4 +125,13 @@ JOBS: dict[str, Job] = {
     "billing_stream_balances": streams.billing_stream_balances,
     "contract_status_stream": streams.contract_status_stream,
     "flag_label_stream": streams.flag_label_stream,
+    # callers and listings
+    "contract_page_with_total": contract_jobs.inactive_reserved_page_with_total,
+    "contract_page_sorted_by_reserve": contract_jobs.contracts_by_reserve,
+    "facet_scope_with_empty_selection": facet_jobs.facets_without_coverholders,
+    "facets_for_every_caller": callers.facets_for_every_caller,
+    "party_access_audit": callers.party_access_audit,
+    "reserve_movement": listings.reserve_movement,
+    "missing_listings": listings.missing_listings,
+    "reports_to_reissue": listings.reports_to_reissue,
 }

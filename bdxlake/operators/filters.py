@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from bdxlake.functions.text import fold, like_to_regex
 
@@ -107,7 +108,10 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
 
 
 def sort_and_page(df: DataFrame, sort: Sequence[tuple[str, str]], page: int, page_size: int, tie: str = "id") -> DataFrame:
-    """A 1-based page of `df` ordered by validated (column, direction) pairs, then `tie`."""
+    """A 1-based page of `df` ordered by validated (column, direction) pairs, then `tie`.
+
+    Text sorts ignoring case and trailing spaces.
+    """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
     order = []
@@ -117,7 +121,8 @@ def sort_and_page(df: DataFrame, sort: Sequence[tuple[str, str]], page: int, pag
         d = direction.strip().lower()
         if d not in ("asc", "desc"):
             raise ValueError(f"unknown sort direction: {direction!r}")
-        order.append(F.col(column).asc_nulls_first() if d == "asc" else F.col(column).desc_nulls_last())
+        value = fold(column) if isinstance(df.schema[column].dataType, StringType) else F.col(column)
+        order.append(value.asc_nulls_first() if d == "asc" else value.desc_nulls_last())
     order.append(F.col(tie).asc())
     out = df.orderBy(*order)
     if page > 1:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bdxlake.functions.keys import UMR, claim_open_flag, reserve_flag, with_contract_keys
+from bdxlake.functions.ranks import dense_number
 from bdxlake.functions.text import fold
 from bdxlake.operators.filters import (
     filter_contract_status,
@@ -16,7 +17,8 @@ from bdxlake.operators.filters import (
     total_records,
 )
 from bdxlake.operators.status import attach_contract_status, contract_status, displayed
-from bdxlake.plans.contracts import filtered_contracts
+from bdxlake.plans.contracts import contract_page, filtered_contracts
+from bdxlake.session import materialize
 from bdxlake.sources.tables import REGISTER_COLUMNS, load_tables
 
 PAGE_SORT = (("umr", "asc"),)
@@ -41,6 +43,20 @@ def active_reserved_count(spark: SparkSession, source: str) -> DataFrame:
     return total_records(filtered_contracts(t, "Active", "All", "True", "All"))
 
 
+def inactive_reserved_page_with_total(spark: SparkSession, source: str) -> DataFrame:
+    """Inactive contracts that still carry reserves: the first 20 by UMR then id, with the number of all."""
+    total, rows = contract_page(load_tables(spark, source), "Inactive", "All", "True", "All")
+    return rows.select(total.scalar().alias("TotalRecords"), *PAGE_COLUMNS)
+
+
+def contracts_by_reserve(spark: SparkSession, source: str) -> DataFrame:
+    """All active contracts with claims, numbered by reserve status, UMR (NULL first) and id."""
+    rows = materialize(filtered_contracts(load_tables(spark, source), "Active", "All", "All", "All"))
+    place = F.struct("reserve_status", fold("umr").alias("umr"), "id")
+    numbers = dense_number(rows.select(place.alias("place")), "place", "position").select("position", "place.id")
+    return rows.join(numbers, "id").select("position", *PAGE_COLUMNS)
+
+
 def open_claims_search_page(spark: SparkSession, source: str) -> DataFrame:
     """Contracts with open claims whose codes contain 'gl', by claim status descending, rows 51-100."""
     t = load_tables(spark, source)

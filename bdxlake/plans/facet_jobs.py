@@ -25,6 +25,14 @@ def facets_admin(spark: SparkSession, source: str) -> DataFrame:
     return filter_facets(load_tables(spark, source), role="admin", umr_criteria="Active")
 
 
+def facets_without_coverholders(spark: SparkSession, source: str) -> DataFrame:
+    """Facet lists for an admin whose coverholder selection is an empty list.
+
+    It empties the coverholder facet and narrows no other.
+    """
+    return filter_facets(load_tables(spark, source), {"Coverholder_Name": []}, role="admin", umr_criteria="Active")
+
+
 def facets_tpa(spark: SparkSession, source: str) -> DataFrame:
     """Facet lists for a TPA caller (the two roots with the smallest ids) who also selects
     the ten coverholder roots with the smallest ids and the periods from January 2023 to
