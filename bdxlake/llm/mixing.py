@@ -197,9 +197,10 @@ def mix_documents(docs: DataFrame, settings: MixSettings | None = None) -> DataF
     # A space before the first word keeps it apart when it follows another piece.
     spaced = F.concat(F.lit(" "), "text")
     kept = kept.withColumn("pieces", F.regexp_extract_all(spaced, F.lit(f"[\\x20\\x09-\\x0D]*{WORD}"), F.lit(0)))
+    # Bound to a variable, the pieces of a text are split once, not again for each of its spans.
     text = F.expr(
-        "array_join(flatten(transform(spans, s -> array_repeat("
-        "array_join(slice(pieces, int(s.first + 1), int(s.words)), ''), int(s.times)))), '')"
+        "transform(array(pieces), p -> array_join(flatten(transform(spans, s -> array_repeat("
+        "array_join(slice(p, int(s.first + 1), int(s.words)), ''), int(s.times)))), ''))[0]"
     )
     kept = kept.withColumn("text", F.regexp_replace(text, "^[\\x20\\x09-\\x0D]+", ""))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
