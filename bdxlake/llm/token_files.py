@@ -26,6 +26,8 @@ from bdxlake.session import area, materialize
 MAGIC = b"TOKIDS01"
 #: A group ends with the document that brings it to this many ids.
 GROUP_IDS = 4_000_000
+#: Most tasks that read groups; beyond it, a task reads several, one after another.
+READ_TASKS = 20_000
 
 _GROUPS = "part int, number int, path string, offset long, length long, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -118,5 +120,7 @@ def read_token_files(groups: DataFrame) -> DataFrame:
                     {"doc_id": pd.array(doc_ids, "Int64"), "start": start + ends - lengths, "n_tokens": lengths, "ids_crc32": checks}
                 )
 
-    spread = groups.select("path", "offset", "length", "start").repartition("path", "offset")
+    # The rows are few and short but each stands for much work, so they are spread by count, not by size.
+    tasks = max(1, min(groups.count(), READ_TASKS))
+    spread = groups.select("path", "offset", "length", "start").repartitionByRange(tasks, "start")
     return spread.mapInPandas(read, _DOCUMENTS)
