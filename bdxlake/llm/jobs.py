@@ -8,12 +8,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bdxlake.llm.contamination import find_contamination
+from bdxlake.llm.fill_in_middle import fill_in_middle, restored
 from bdxlake.llm.language import identify_language, train_languages
 from bdxlake.llm.mixing import mix_shares
 from bdxlake.llm.near_duplicates import near_duplicates
 from bdxlake.llm.neighbours import nearest_neighbours
+from bdxlake.llm.packing import pack_documents
 from bdxlake.llm.quality import score_quality, train_quality
 from bdxlake.llm.token_files import read_token_files, write_token_files
 from bdxlake.llm.tokens import count_tokens
@@ -86,3 +89,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items they hold."""
     return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as fill-in-the-middle texts: their parts, and digests of each output and of the text rebuilt from it."""
+    moved = fill_in_middle(_table(spark, folder, "documents"))
+    original = restored(F.col("output"), F.col("form"))
+    return moved.withColumns({"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(original, 256)}).drop("output")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of the corpus lies in training sequences of 2048 ids, with a checksum of its ids."""
+    packed = pack_documents(_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), end_id=0, size=2048)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -7,6 +7,7 @@ or settings and otherwise encodes texts whole.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,29 +27,61 @@ _RUN = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
 class WordIds(dict):
-    """Word to its token ids, as little-endian unsigned 32-bit bytes, for a `tokenizers` file."""
+    """Word to its token ids, as little-endian unsigned 32-bit bytes, for a `tokenizers` file.
+
+    When the memory is full, words start anew and `older` keeps the last
+    generation, from which words that still occur are taken over.
+    """
 
     def __init__(self, path: str):
         super().__init__({"": b""})
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         one = [self._encode([t])[0] for t in ("a", "b", " ", "a b", "a\nb")]
         self.by_word = one[2] == b"" and one[3] == one[4] == one[0] + one[1]
+        # Letters go straight to the model if neither case nor a full stop or comma after them matters to it.
+        tried = ["a", "the", "Where", "UNDERSTANDING", "qzxv", "internationally"]
+        apart = [self._of_letters(w.lower()) + self._encode([e])[0] for w in tried for e in ("", ",", ".")]
+        self.plain = self.by_word and apart == self._encode([w + e for w in tried for e in ("", ",", ".")])
 
     def _encode(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _of_letters(self, word: str) -> bytes:
+        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        odd = []
+        for w in words:
+            if w in self.older:
+                self[w] = self.older[w]
+            elif self.plain and w.isascii() and w.isalpha():
+                self[w] = self._of_letters(w.lower())
+            elif self.plain and w.isascii() and w[:-1].isalpha() and w[-1] in ",.":
+                self[w] = self._of_letters(w[:-1].lower()) + self._mark(w[-1])
+            else:
+                odd.append(w)
+        self.update(zip(odd, self._encode(odd), strict=True))
+
+    def _mark(self, mark: str) -> bytes:
+        if mark not in self:
+            self[mark] = self._encode([mark])[0]
+        return self[mark]
+
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._encode([text])[0]
         words = text.replace("\n", " ").split(" ")
-        if new := [w for w in set(words) if w not in self]:
+        if new := {w for w in words if w not in self}:
             if len(self) + len(new) > REMEMBERED_WORDS:
+                self.older = dict(self)
                 self.clear()
-                new = list(set(words))
-            self.update(zip(new, self._encode(new), strict=True))
+                new = set(words)
+            self._learn(list(new))
         return b"".join(map(self.__getitem__, words))
 
 
@@ -113,6 +146,7 @@ def _bytes_only(model: sentencepiece.SentencePieceProcessor, pieces: list[str])
 @lru_cache(maxsize=2)
 def word_ids(path: str) -> WordIds:
     """One memory of words per Python worker, kept from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return WordIds(path)
 
 
