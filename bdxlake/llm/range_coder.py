@@ -18,11 +18,11 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096
+BLOCK = 1024
 #: Probabilities are parts of 2**MASS_BITS; order-0 shares are parts of 2**SHARE_BITS.
 MASS_BITS, SHARE_BITS = 21, 18
-#: Contexts remembered per block and order.
-CONTEXTS = 4096
+#: Contexts remembered per block and order; a power of two.
+CONTEXTS = 512
 #: The coder's range stays above 2**LOW_BITS; 32 bits leave at a time.
 LOW_BITS = 30
 LOW_MASK, SPARE_BITS = (1 << LOW_BITS) - 1, 32 - LOW_BITS
