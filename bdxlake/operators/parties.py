@@ -15,16 +15,16 @@ def underwriter_list(register: DataFrame, bridge: DataFrame, parties: DataFrame)
     The name is the bridged party's own, not its root's.
     """
     reg = register.select(
-        F.col("umr").alias("_u"),
-        blank_to_zero("risk_code").alias("_r"),
-        blank_to_zero("section_no").alias("_s"),
+        fold("umr").alias("_u"),
+        fold(blank_to_zero("risk_code")).alias("_r"),
+        fold(blank_to_zero("section_no")).alias("_s"),
     ).distinct()
     uw = bridge.where(F.col("role") == "Underwriter")
     uw = uw.join(
         reg,
-        (F.col("umr") == F.col("_u"))
-        & (blank_to_zero("risk_code") == F.col("_r"))
-        & (blank_to_zero("section_no") == F.col("_s")),
+        (fold("umr") == F.col("_u"))
+        & (fold(blank_to_zero("risk_code")) == F.col("_r"))
+        & (fold(blank_to_zero("section_no")) == F.col("_s")),
         "left_semi",
     )
     names = parties.where(F.col("role") == "Underwriter").select(
@@ -34,9 +34,12 @@ def underwriter_list(register: DataFrame, bridge: DataFrame, parties: DataFrame)
 
 
 def attach_underwriters(claims: DataFrame, uw_list: DataFrame) -> DataFrame:
-    """One row per claim row and bridged underwriter of its stored section; NULL when none."""
-    lookup = uw_list.select(fold("section_key").alias("_usk"), "Underwriter")
-    return claims.join(lookup, fold("UMR_Risk_Section") == F.col("_usk"), "left").drop("_usk")
+    """One row per claim row and underwriter bridged to its section; NULL when none.
+
+    The section comes from the row's own columns, as its stored key can be wrong or missing.
+    """
+    lookup = uw_list.select(fold("section_key").alias("_usk"), "Underwriter").distinct()
+    return claims.join(lookup, fold(section_key()) == F.col("_usk"), "left").drop("_usk")
 
 
 def canonical_names(bridge: DataFrame, parties: DataFrame, role: str) -> DataFrame:

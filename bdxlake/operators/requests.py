@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from bdxlake.functions.text import clean_item, fold
 from bdxlake.sources.catalogue import APPENDED, BLOCKED, CATALOGUE
 
-PARAM_TYPE = "array<struct<name:string,type:string,value:string>>"
+# A value keeps its own type, so that text which looks like an array stays text.
+PARAM_TYPE = "array<struct<name:string,type:string,value:variant>>"
 FLAG_TYPE = "array<struct<name:string,value:string>>"
 NAMES_TYPE = "array<string>"
 
@@ -64,17 +65,20 @@ def canonical(value: Column, choices: list[str]) -> Column:
 
 
 def request_parameters(requests: DataFrame, json_col: str = "parameters") -> DataFrame:
-    """One row per request and parameter object: (request_id, ordinal, name, raw, is_list)."""
+    """One row per request and parameter object: (request_id, ordinal, name, raw, items).
+
+    `items` holds the elements of an array value; `raw` is the text of any other.
+    """
     parsed = requests.where(is_json_array(F.col(json_col), PARAM_TYPE)).select(
         "request_id", F.posexplode(F.from_json(json_col, PARAM_TYPE)).alias("ordinal", "p")
     )
-    raw = F.col("p.value")
+    items = F.try_variant_get("p.value", "$", NAMES_TYPE)
     return parsed.select(
         "request_id",
         "ordinal",
         F.col("p.name").alias("name"),
-        raw.alias("raw"),
-        is_json_array(raw, NAMES_TYPE).alias("is_list"),
+        F.when(items.isNull(), F.col("p.value").cast("string")).alias("raw"),
+        items.alias("items"),
     )
 
 
@@ -86,9 +90,7 @@ def explode_request_values(requests: DataFrame, json_col: str = "parameters") ->
     no-break spaces and trimmed; an empty list or string gives one item ''.
     """
     params = request_parameters(requests, json_col)
-    items = F.when(F.col("is_list"), F.from_json("raw", NAMES_TYPE)).otherwise(
-        F.split(F.col("raw"), ",")
-    )
+    items = F.coalesce("items", F.split("raw", ","))
     items = F.when(F.size(items) == 0, F.array(F.lit(""))).otherwise(items)
     return params.select(
         "request_id", "name", F.explode(items).alias("value")
@@ -107,7 +109,7 @@ def request_date_ranges(requests: DataFrame, range_names: tuple[str, ...] = ("mo
     Input order does not matter; a value with fewer than two dates gives no row.
     """
     params = request_parameters(requests).where(
-        F.col("name").isin(list(range_names)) & ~F.col("is_list") & F.col("raw").isNotNull()
+        F.col("name").isin(list(range_names)) & F.col("raw").isNotNull()
     )
     dates = range_dates(F.col("raw"))
     return (
@@ -207,7 +209,7 @@ def request_validation(requests: DataFrame) -> DataFrame:
     ).select("request_id", F.explode(F.filter("r", lambda x: x.isNotNull())).alias("reason"))
     short_ranges = (
         request_parameters(requests)
-        .where((F.col("name") == "modified_on") & ~F.col("is_list") & F.col("raw").isNotNull())
+        .where((F.col("name") == "modified_on") & F.col("raw").isNotNull())
         .where(F.size(range_dates(F.col("raw"))) < 2)
         .select("request_id", F.lit("one_date_range").alias("reason"))
     )

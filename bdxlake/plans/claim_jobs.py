@@ -55,7 +55,7 @@ def _canonical(spark, source, role: str, raw: str) -> DataFrame:
 def claim_underwriters(spark: SparkSession, source: str) -> DataFrame:
     """Every underwriter bridged to each claim row's section, or one NULL row."""
     t = load_tables(spark, source)
-    rows = t.claims.select("id", "UMR_Risk_Section").dropDuplicates(["id"])
+    rows = t.claims.select("id", UMR, "Risk_Code", "Section_No").dropDuplicates(["id"])
     return attach_underwriters(rows, underwriter_list(t.register, t.bridge, t.parties)).select(
         "id", "Underwriter"
     ).distinct()

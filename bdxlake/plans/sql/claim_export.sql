@@ -52,13 +52,13 @@ WITH callers AS (
   FROM umr_register
 ), uw AS (
   SELECT DISTINCT b.section_key, p.name AS Underwriter FROM party_sections b
-  JOIN reg ON reg.umr = b.umr
+  JOIN reg ON upper(rtrim(reg.umr)) = upper(rtrim(b.umr))
    AND reg.r = CASE WHEN b.risk_code IS NULL OR rtrim(b.risk_code) = '' THEN '0' ELSE b.risk_code END
    AND reg.s = CASE WHEN b.section_no IS NULL OR rtrim(b.section_no) = '' THEN '0' ELSE b.section_no END
   JOIN party_tree p ON p.role = 'Underwriter' AND p.id = b.party_id
   WHERE b.role = 'Underwriter'
 ), with_uw AS (
-  SELECT s.*, uw.Underwriter FROM screened s LEFT JOIN uw ON upper(rtrim(uw.section_key)) = upper(rtrim(s.UMR_Risk_Section))
+  SELECT s.*, uw.Underwriter FROM screened s LEFT JOIN uw ON upper(rtrim(uw.section_key)) = upper(rtrim(s.Unique_Market_Reference_UMR || '_' || s.n_rc || '_' || s.n_sn))
 ), rows AS (
   SELECT s.*, r.name AS Coverholder,
     Unique_Market_Reference_UMR || '_' || n_rc || '_' || n_cc || '_' || n_sn || '_' || n_cur || '_' || n_yr AS bdx_key
