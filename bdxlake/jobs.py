@@ -60,6 +60,8 @@ JOBS: dict[str, Job] = {
     "export_scope_sections": request_jobs.export_scope_sections,
     "facet_scope_sections": request_jobs.facet_scope_sections,
     "export_request_batch": batch.export_request_batch,
+    "read_export_by_request": batch.exports_by_request,
+    "export_flag_screen_by_request": batch.export_flag_screen,
     # claim rows and parties
     "umr_filter": claim_jobs.umr_filter,
     "period_filter": claim_jobs.period_filter,

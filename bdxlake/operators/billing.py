@@ -7,9 +7,10 @@ map-side instead of being shuffled row by row into one join task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bdxlake.functions.text import blank_to_zero, fold
@@ -134,6 +135,58 @@ def balance_sums(rows: DataFrame, billing: DataFrame, key: str, match: Match, an
     )
 
 
+def monthly_balances(billing: DataFrame, matches: Mapping[str, Match]) -> DataFrame:
+    """Billed amounts per match key and month, with the total to date, for several ways of matching at once.
+
+    Returns (kind, match, month, next_month, amount, to_date), `kind` being
+    the name in `matches` and `match` the joined billing-side values. A row
+    holds from its month until `next_month` (NULL for the latest), so any
+    month's balance is one row. Postings without a match value or period are
+    left out; they are summed before anything is shuffled.
+    """
+    sides = [F.struct(F.lit(kind).alias("kind"), match_text(m.billing_side).alias("match")) for kind, m in matches.items()]
+    postings = billing.where(F.col("reporting_period_end_date").isNotNull()).select(
+        F.trunc("reporting_period_end_date", "MM").alias("month"), "amount", F.explode(F.array(*sides)).alias("side")
+    )
+    monthly = (
+        postings.where(F.col("side.match").isNotNull())
+        .groupBy("side.kind", "side.match", "month")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
+    )
+    by_key = Window.partitionBy("kind", "match").orderBy("month")  # a row per month and key
+    return monthly.withColumns(
+        {"next_month": F.lead("month").over(by_key), "to_date": F.sum("amount").over(by_key).cast("decimal(28,2)")}
+    )
+
+
+def match_text(values: tuple[Column, ...]) -> Column:
+    """The match values of one side as one text; NULL if any is."""
+    parts = [values[0]]
+    for v in values[1:]:
+        parts += [F.lit("\x1f"), v]
+    return F.concat(*parts)
+
+
+def balances_at(pairs: DataFrame, balances: DataFrame) -> DataFrame:
+    """Per (request_id, export_key), the amount billed in the anchor month and before it.
+
+    `pairs` holds the distinct match values of every export key with their
+    export's `anchor` month; each reads one row of `balances`, the one that
+    holds in that month.
+    """
+    held = (F.col("month") <= F.col("anchor")) & F.coalesce(F.col("anchor") < F.col("next_month"), F.lit(True))
+    current = F.when(F.col("month") == F.col("anchor"), F.col("amount")).otherwise(0)
+    return (
+        pairs.join(balances, ["kind", "match"])
+        .where(held)
+        .groupBy("request_id", "export_key")
+        .agg(
+            F.sum(current).cast("decimal(28,2)").alias("current_month_sum"),
+            F.sum(F.col("to_date") - current).cast("decimal(28,2)").alias("previous_month_sum"),
+        )
+    )
+
+
 def attach_balances(rows: DataFrame, sums: DataFrame, key: str, single_key: bool = False) -> DataFrame:
     """Repeat both sums on every row of an export key; 0 when unmatched or the key is NULL.
 

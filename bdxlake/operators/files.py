@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bdxlake.functions.ranks import dense_number
@@ -11,38 +11,39 @@ PERIOD = "Reporting_Period_End_Date"
 FILE_COLUMNS = ["Reporting_Period_End_Date_Folder", "Group_By_Selection_Folder", "FileName"]
 
 
+def file_names(key: Column, group: Column, prefixed: Column, combined: Column) -> dict[str, Column]:
+    """The period folder, group folder and file name of a row.
+
+    The period folder is 'RptDate-yyyy-MM-dd'. The group folder is `group`,
+    '' when that is NULL or 'None'. The file name is
+    '[<Coverholder>-]<key>-(RptDate-yyyy-MM-dd)' with '_' in the key turned
+    into '-' and NULL into '0'; where `combined`, it is the period folder's.
+    """
+    date = F.date_format(PERIOD, "yyyy-MM-dd")
+    folder = F.concat(F.lit("RptDate-"), date)
+    k = F.replace(F.coalesce(key.cast("string"), F.lit("0")), F.lit("_"), F.lit("-"))
+    name = F.concat(k, F.lit("-(RptDate-"), date, F.lit(")"))
+    name = F.when(prefixed, F.concat(F.col("Coverholder"), F.lit("-"), name)).otherwise(name)
+    return {
+        "Reporting_Period_End_Date_Folder": folder,
+        "Group_By_Selection_Folder": F.coalesce(F.when(group != "None", group), F.lit("")),
+        "FileName": F.when(combined, folder).otherwise(name),
+    }
+
+
 def with_file_names(
     rows: DataFrame, key: str, group: str | None, prefix: bool, combined: bool
 ) -> DataFrame:
-    """Add the period folder, group folder and file name of every row.
-
-    The period folder is 'RptDate-yyyy-MM-dd'. The group folder is the value of
-    the `group` column, '' when there is no grouping or the value is NULL or
-    'None'. The file name is '[<Coverholder>-]<key>-(RptDate-yyyy-MM-dd)' with
-    '_' in the key turned into '-' and NULL into '0'; combined mode gives just
-    'RptDate-yyyy-MM-dd'. Rows without a period belong to no file and
-    are dropped.
+    """Add the folders and file name of every row (see `file_names`).
+
+    Rows without a period belong to no file and are dropped.
     """
-    d = F.date_format(PERIOD, "yyyy-MM-dd")
-    rows = rows.where(F.col(PERIOD).isNotNull())
-    if group:
-        g = F.col(group)
-        folder = F.coalesce(F.when(g != "None", g), F.lit(""))
-    else:
-        folder = F.lit("")
-    if combined:
-        name = F.concat(F.lit("RptDate-"), d)
-    else:
-        k = F.replace(F.coalesce(F.col(key).cast("string"), F.lit("0")), F.lit("_"), F.lit("-"))
-        name = F.concat(k, F.lit("-(RptDate-"), d, F.lit(")"))
-        if prefix:
-            name = F.concat(F.col("Coverholder"), F.lit("-"), name)
-    return rows.withColumns(
-        {
-            "Reporting_Period_End_Date_Folder": F.concat(F.lit("RptDate-"), d),
-            "Group_By_Selection_Folder": folder,
-            "FileName": name,
-        }
+    if "Coverholder" not in rows.columns:
+        rows = rows.withColumn("Coverholder", F.lit(None).cast("string"))
+        return with_file_names(rows, key, group, prefix, combined).drop("Coverholder")
+    grouped = F.col(group) if group else F.lit("")
+    return rows.where(F.col(PERIOD).isNotNull()).withColumns(
+        file_names(F.col(key), grouped, F.lit(prefix), F.lit(combined))
     )
 
 
@@ -51,6 +52,16 @@ def file_numbers(rows: DataFrame) -> DataFrame:
     return dense_number(rows.select("FileName"), "FileName", "FileNumber")
 
 
+def number_files_within(rows: DataFrame, scope: str) -> DataFrame:
+    """Add FileNumber for many exports at once: a dense number by file name within each value of `scope`."""
+    every = dense_number(rows.select(F.struct(scope, "FileName").alias("_file")), "_file", "_n")
+    every = every.select(F.col(f"_file.{scope}").alias("_scope"), F.col("_file.FileName").alias("_fn"), "_n")
+    first = every.groupBy("_scope").agg(F.min("_n").alias("_first"))
+    numbers = every.join(first, "_scope").withColumn("FileNumber", F.col("_n") - F.col("_first") + 1).drop("_n", "_first")
+    same = (rows[scope] == numbers["_scope"]) & rows["FileName"].eqNullSafe(numbers["_fn"])
+    return rows.join(numbers, same).drop("_scope", "_fn")
+
+
 def number_files(rows: DataFrame) -> DataFrame:
     """Add FileNumber; the join back is null-safe because a file name can be NULL."""
     numbers = file_numbers(rows).withColumnRenamed("FileName", "_fn")

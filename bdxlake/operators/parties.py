@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bdxlake.functions.keys import section_key
@@ -33,13 +33,15 @@ def underwriter_list(register: DataFrame, bridge: DataFrame, parties: DataFrame)
     return uw.join(names, "party_id").select("section_key", "Underwriter").distinct()
 
 
-def attach_underwriters(claims: DataFrame, uw_list: DataFrame) -> DataFrame:
+def attach_underwriters(claims: DataFrame, uw_list: DataFrame, where: Column | None = None) -> DataFrame:
     """One row per claim row and underwriter bridged to its section; NULL when none.
 
-    The section comes from the row's own columns, as its stored key can be wrong or missing.
+    The section comes from the row's own columns, as its stored key can be
+    wrong or missing. Rows outside `where` are not looked up and get NULL.
     """
+    key = fold(section_key())
     lookup = uw_list.select(fold("section_key").alias("_usk"), "Underwriter").distinct()
-    return claims.join(lookup, fold(section_key()) == F.col("_usk"), "left").drop("_usk")
+    return claims.join(lookup, (key if where is None else F.when(where, key)) == F.col("_usk"), "left").drop("_usk")
 
 
 def canonical_names(bridge: DataFrame, parties: DataFrame, role: str) -> DataFrame:
@@ -64,16 +66,18 @@ def canonical_names(bridge: DataFrame, parties: DataFrame, role: str) -> DataFra
     return keys.join(resolved, "party_id").select("_pk", "name").distinct()
 
 
-def attach_canonical_party(claims: DataFrame, names: DataFrame, role: str, raw_column: str, out: str) -> DataFrame:
+def attach_canonical_party(
+    claims: DataFrame, names: DataFrame, role: str, raw_column: str, out: str, where: Column | None = None
+) -> DataFrame:
     """Add `out`: the canonical party name of each claim row's raw alias on its section.
 
     The lookup key is the upper-cased raw name, '_', and the row's section key
     computed from its columns. An ambiguous key gives one row per name; no
-    match keeps the row with NULL.
+    match keeps the row with NULL, as does a row outside `where`.
     """
     key = fold(F.concat(F.upper(F.col(raw_column)), F.lit("_"), section_key()))
     return (
-        claims.withColumn("_lk", key)
+        claims.withColumn("_lk", key if where is None else F.when(where, key))
         .join(names.withColumnRenamed("name", out), F.col("_lk") == F.col("_pk"), "left")
         .drop("_lk", "_pk")
     )

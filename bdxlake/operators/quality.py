@@ -32,8 +32,8 @@ def attach_integrity_flags(claims: DataFrame, checks: DataFrame) -> DataFrame:
     return claims.select("id").distinct().join(results, "id")
 
 
-def _check_summary(checks: DataFrame) -> DataFrame:
-    # Pre-aggregate every claim's checks before the fact-to-fact join.
+def check_summary(checks: DataFrame) -> DataFrame:
+    """(id, _crit, _non): the worst flags of every claim, so that checks are summed up before they meet claims."""
     return checks.groupBy(F.col("data_row_id").alias("id")).agg(
         F.max(CRITICAL).alias("_crit"),
         F.max(F.when(F.col(CRITICAL) == 0, F.col(NON_CRITICAL))).alias("_non"),
@@ -54,7 +54,7 @@ def worst_flag(claims: DataFrame, checks: DataFrame, grain: Sequence[str]) -> Da
 
     Groups use the raw grain values, NULL forming its own value.
     """
-    joined = claims.select("id", *grain).join(_check_summary(checks), "id")
+    joined = claims.select("id", *grain).join(check_summary(checks), "id")
     return joined.groupBy(*grain).agg(
         label(F.max("_crit"), F.max(F.when(F.col("_crit") == 0, F.col("_non")))).alias("Flag")
     )

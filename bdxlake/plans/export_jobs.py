@@ -19,7 +19,7 @@ from bdxlake.operators.files import distinct_export_rows, file_numbers, with_fil
 from bdxlake.operators.quality import attach_integrity_flags, filter_by_flags, worst_flag
 from bdxlake.plans.contract_jobs import smallest_roots
 from bdxlake.plans.export import export_manifest, export_rows
-from bdxlake.session import tag
+from bdxlake.session import steps_until_stored, tag
 from bdxlake.sources.sinks import read_export, write_export
 from bdxlake.sources.tables import load_tables
 
@@ -35,18 +35,16 @@ WIDE = [
 ]
 
 
-def _stored(df: DataFrame, name: str, source: str) -> DataFrame:
-    export_id = f"{name}-{tag(source)}"  # one result per source
-    write_export(df, export_id)
-    return read_export(df.sparkSession, export_id)
+def _stored(spark: SparkSession, source: str, name: str, columns: list[str], **options) -> DataFrame:
+    """Store an export of active contracts under `name`, one result per source, and read it back."""
+    export_id = f"{name}-{tag(source)}"
+    with steps_until_stored(spark):
+        write_export(export_rows(load_tables(spark, source), columns, umr_criteria="Active", **options), export_id)
+    return read_export(spark, export_id)
 
 
 def _admin_export(spark: SparkSession, source: str, export_by: str, group: str, export_id: str) -> DataFrame:
-    t = load_tables(spark, source)
-    rows = export_rows(
-        t, BASIC, export_by=export_by, group_by_selection=group, umr_criteria="Active", materialize=True
-    )
-    return _stored(rows, export_id, source)
+    return _stored(spark, source, export_id, BASIC, export_by=export_by, group_by_selection=group)
 
 
 def export_by_section_no(spark: SparkSession, source: str) -> DataFrame:
@@ -71,12 +69,9 @@ def export_combined_by_broker(spark: SparkSession, source: str) -> DataFrame:
 
 def _screened_export(spark: SparkSession, source: str, export_by: str, group: str, export_id: str) -> DataFrame:
     # Flag-screened admin export of active contracts with the wider column choice.
-    t = load_tables(spark, source)
-    rows = export_rows(
-        t, WIDE, flags=SCREEN, flag_grain=GRAIN, export_by=export_by, group_by_selection=group,
-        umr_criteria="Active", materialize=True,
+    return _stored(
+        spark, source, export_id, WIDE, flags=SCREEN, flag_grain=GRAIN, export_by=export_by, group_by_selection=group
     )
-    return _stored(rows, export_id, source)
 
 
 def export_by_bdx_key(spark, source):
@@ -147,8 +142,8 @@ def claim_export(spark: SparkSession, source: str) -> DataFrame:
 def write_export_files(spark: SparkSession, source: str) -> DataFrame:
     """The broker-grouped admin export stored for request id 1, laid out by folder and file, read back."""
     t = load_tables(spark, source)
-    rows = export_rows(t, BASIC, export_by="", group_by_selection="Broker", umr_criteria="Active")
-    write_export(rows, 1, by_file=True)
+    with steps_until_stored(spark):
+        write_export(export_rows(t, BASIC, export_by="", group_by_selection="Broker", umr_criteria="Active"), 1, by_file=True)
     return read_export(spark, 1)
 
 

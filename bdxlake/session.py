@@ -11,9 +11,14 @@ import atexit
 import hashlib
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Steps stored within each open `steps_until_stored`, innermost last.
+_passing: list[list[str]] = []
+
 _SAFE = re.compile(r"^[A-Za-z0-9][A-Za-z0-9_.-]{0,127}$")
 
 
@@ -60,15 +65,30 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later readers scan only the columns they need instead of re-running the
     plan, and a lost executor never sends them back to the source scan. The
-    files are removed when the Python process that made them ends.
+    files are removed at the end of the `steps_until_stored` around the call,
+    or else when the Python process that made them ends.
     """
     spark = df.sparkSession
     path = area(spark, "steps", uuid.uuid4().hex)
+    if _passing:
+        _passing[-1].append(path)
+    else:
+        atexit.register(remove_own, spark, path)
     df.write.parquet(path)
-    atexit.register(remove_own, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def steps_until_stored(spark: SparkSession) -> Iterator[None]:
+    """For jobs that store their result inside: what `materialize` kept for them goes at the end."""
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for path in _passing.pop():
+            remove_own(spark, path)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove files that this process wrote, if its session still runs."""
     sc = spark.sparkContext
