@@ -126,6 +126,7 @@ JOBS: dict[str, Job] = {
     "claim_updates_stream_merge": streams.claim_updates_stream_merge,
     "billing_stream_balances": streams.billing_stream_balances,
     "contract_status_stream": streams.contract_status_stream,
+    "contract_status_after_corrections": streams.corrected_contract_status,
     "flag_label_stream": streams.flag_label_stream,
     # callers and listings
     "contract_page_with_total": contract_jobs.inactive_reserved_page_with_total,

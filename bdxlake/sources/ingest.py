@@ -55,21 +55,28 @@ def read_clean_claims(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location).select(*CLAIM_COLUMNS)
 
 
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One row per id of claim rows with a `source_rank`: the greatest modified_on, then the greatest rank.
+
+    A single aggregation of max(struct(modified_on, rank, columns...)) picks
+    the winner; it combines map-side, so no id's versions are gathered in one
+    place before reducing.
+    """
+    first = ["modified_on", "source_rank"]
+    rest = [c for c in CLAIM_COLUMNS if c not in ("id", *first)]
+    best = rows.groupBy("id").agg(F.max(F.struct(*first, *rest)).alias("_v"))
+    return best.select("id", "_v.*").select(*CLAIM_COLUMNS, "source_rank")
+
+
 def newest_versions(base: DataFrame | None, updates: DataFrame) -> DataFrame:
     """One row per id: the version with the greatest modified_on; an update wins a tie.
 
     With no base, the newest of the updates alone.
-
-    A single aggregation of max(struct(modified_on, source rank, columns...))
-    picks the winner; it combines map-side, so no id's versions are gathered
-    in one place before reducing.
     """
-    cols = [c for c in CLAIM_COLUMNS if c not in ("id",)]
-    tagged = updates.select("id", F.lit(1).alias("_rank"), *cols)
+    versions = updates.select(*CLAIM_COLUMNS, F.lit(1).alias("source_rank"))
     if base is not None:
-        tagged = base.select("id", F.lit(0).alias("_rank"), *cols).unionByName(tagged)
-    best = tagged.groupBy("id").agg(F.max(F.struct("modified_on", "_rank", *[c for c in cols if c != "modified_on"])).alias("_v"))
-    return best.select("id", *[F.col(f"_v.{c}").alias(c) for c in cols]).select(*CLAIM_COLUMNS)
+        versions = base.select(*CLAIM_COLUMNS, F.lit(0).alias("source_rank")).unionByName(versions)
+    return newest_rows(versions).drop("source_rank")
 
 
 def upsert_claim_rows(spark: SparkSession, source: str, target: str | None = None) -> str:

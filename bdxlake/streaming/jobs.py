@@ -26,8 +26,8 @@ from bdxlake.operators.quality import label
 from bdxlake.operators.status import _status
 from bdxlake.plans.data_checks import monthly_amounts, running_balances
 from bdxlake.session import area, exists, remove_own, tag
-from bdxlake.sources.ingest import newest_versions
 from bdxlake.sources.tables import CLAIM_COLUMNS, SCHEMAS, read_table, table_path, table_state
+from bdxlake.streaming import stored_claims
 
 PERIOD = "Reporting_Period_End_Date"
 #: Parts of a stored table. A table keeps the number it was first written with.
@@ -175,15 +175,35 @@ def flag_label_stream(spark: SparkSession, source: str, files_per_batch: int = F
     return _keep_current(labels, folder, [UMR, PERIOD], replace_rows([UMR, PERIOD]))
 
 
-def claim_updates_stream_merge(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The claim table with the corrections feed, read as a stream, applied by newest version.
+def _stored_claims(spark: SparkSession, source: str, files_per_batch: int) -> str:
+    """Take in the claim rows and corrections that have arrived; returns the folder of the stored table.
 
-    The merged table starts as the claim rows, newest copy per id, and takes
-    in each micro-batch of corrections as it arrives. When the claim rows
-    themselves change, the corrections are applied again from the start.
+    New files of either table are taken in as they come. A table kept in a
+    single file has no new files, so a changed one starts a new stored table.
     """
-    folder = area(spark, "streams", "claim_updates", tag(table_state(spark, source, ["bdx_rows"])))
-    if not exists(spark, f"{folder}/checkpoint"):
-        _write_parts(newest_versions(None, read_table(spark, source, "bdx_rows")), ["id"], f"{folder}/table")
-    updates = read_stream(spark, source, "bdx_row_updates", files_per_batch).select(*CLAIM_COLUMNS)
-    return _keep_current(updates, folder, ["id"], newest_versions, mode="append")
+    names = ["bdx_rows", "bdx_row_updates"]
+    single = [n for n in names if not _is_dir(spark, table_path(source, n))]
+    folder = area(spark, "streams", "claims", tag(source + table_state(spark, source, single)))
+    rows, updates = (
+        read_stream(spark, source, n, files_per_batch).select(*CLAIM_COLUMNS, F.lit(rank).alias("source_rank"))
+        for rank, n in enumerate(names)
+    )
+    query = (
+        rows.unionByName(updates)
+        .writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(stored_claims.take_in(f"{folder}/table"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return f"{folder}/table"
+
+
+def claim_updates_stream_merge(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The claim table with the corrections feed applied by newest version, as both arrive."""
+    return stored_claims.read_claims(spark, _stored_claims(spark, source, files_per_batch))
+
+
+def corrected_contract_status(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Reserve and open-claim status per BDX key after corrections, kept current as rows and corrections arrive."""
+    return stored_claims.read_status(spark, _stored_claims(spark, source, files_per_batch))
