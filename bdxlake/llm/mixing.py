@@ -19,6 +19,8 @@ from bdxlake.session import materialize
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 ROUNDS = 12
+#: A small source is cut into this many blocks at least, if it has as many words.
+FEWEST_BLOCKS = 1024
 SLOTS_PER_TASK = 50_000
 
 
@@ -28,7 +30,7 @@ class MixSettings:
 
     weights: relative weight of the sources in code-point order, null last,
     repeating. share: words of the mix, relative to all words. most: how
-    often a source may be used up. block: words per block. shards and slots:
+    often a source may be used up. block: words per block, fewer in small sources. shards and slots:
     most output shards, and blocks in one while there are fewer.
     """
 
@@ -42,7 +44,7 @@ class MixSettings:
 
 
 def source_targets(sized: DataFrame, s: MixSettings) -> DataFrame:
-    """(source, source_no, source_size, target): the words to take from each source.
+    """(source, source_no, source_size, target, block_words): the words to take from each source, and per block.
 
     Targets share the mix by weight. A source's target stops at `most` times
     its size, and the others share the rest by weight.
@@ -61,7 +63,8 @@ def source_targets(sized: DataFrame, s: MixSettings) -> DataFrame:
     totals = totals.withColumn("level", (wanted - full) / open_weight)
     level = F.max(F.when(cap / F.col("weight") > F.col("level"), F.col("level"))).over(every)
     target = F.least(cap, F.coalesce(level * F.col("weight"), cap))
-    return totals.select("source", "source_no", "source_size", target.alias("target"))
+    block = F.greatest(F.least(F.lit(s.block), F.ceil(F.col("source_size") / FEWEST_BLOCKS)), F.lit(1))
+    return totals.select("source", "source_no", "source_size", target.alias("target"), block.alias("block_words"))
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return keyed.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "content").orderBy("content")))
 
 
-def packed(sized: DataFrame, block: int) -> DataFrame:
+def packed(sized: DataFrame) -> DataFrame:
     """Add the blocks that each document's words fall in: a row for each, with the first word and how many.
 
     A document's place in its source is a sum over small buckets of documents
@@ -89,10 +92,10 @@ def packed(sized: DataFrame, block: int) -> DataFrame:
     )
     placed = placed.withColumn("inside", F.coalesce(inside, F.lit(0))).join(sums, ["source_no", "bucket"])
     placed = placed.withColumn("start", F.col("base") + F.col("inside")).drop("base", "inside", "bucket")
-    touched = F.when(F.col("size") > 0, F.expr(f"sequence(start div {block}, (start + size - 1) div {block})"))
+    touched = F.when(F.col("size") > 0, F.expr("sequence(start div block_words, (start + size - 1) div block_words)"))
     rows = placed.withColumn("block", F.explode_outer(touched))
-    first = F.greatest(F.col("block") * block - F.col("start"), F.lit(0))
-    end = F.least((F.col("block") + 1) * block - F.col("start"), F.col("size"))
+    first = F.greatest(F.col("block") * F.col("block_words") - F.col("start"), F.lit(0))
+    end = F.least((F.col("block") + 1) * F.col("block_words") - F.col("start"), F.col("size"))
     return rows.withColumn("first", first).withColumn("words", end - first).drop("start")
 
 
@@ -117,14 +120,17 @@ def draw_slots(sources: DataFrame, s: MixSettings, tasks: int = 1) -> DataFrame:
     shards' slots are looked up in `tasks` tasks.
     """
     every = Window.partitionBy()
-    upto = F.sum("target").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("target").over(every)
-    shares = sources.filter("target > 0").select(
+    blocks = F.ceil(F.col("source_size") / F.col("block_words"))
+    # A source's last block can be shorter, so what counts is how many of its blocks hold as many words as its target.
+    needed = sources.filter("target > 0").withColumns({"blocks": blocks, "needs": F.col("target") * blocks / F.col("source_size")})
+    upto = F.sum("needs").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("needs").over(every)
+    shares = needed.select(
         "source_no",
-        F.ceil(F.col("source_size") / s.block).alias("blocks"),
-        ((upto - F.col("target")) / total).alias("low"),
+        "blocks",
+        ((upto - F.col("needs")) / total).alias("low"),
         F.when(F.col("source_no") == F.max("source_no").over(every), 1.0).otherwise(upto / total).alias("high"),
-        F.ceil(total / s.block).alias("all_slots"),
+        F.ceil(total - 1e-6).alias("all_slots"),
     )
     shares = shares.withColumn("shards", F.least(F.ceil(F.col("all_slots") / s.slots), F.lit(s.shards)))
     drawn = shares.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
@@ -157,9 +163,9 @@ def _mixed(docs: DataFrame, s: MixSettings) -> DataFrame:
     sources = materialize(source_targets(sized, s))
     # Spark broadcasts the sources when their stored size allows it.
     numbered = sized.join(sources, sized.source.eqNullSafe(sources.source)).drop(sources.source)
-    pieces = packed(numbered, s.block)
+    pieces = packed(numbered)
     words = sources.agg(F.sum("target")).first()[0] or 0
-    tasks = min(s.shards, int(words / s.block / SLOTS_PER_TASK) + 1)
+    tasks = min(s.shards, int(words / s.block / SLOTS_PER_TASK) + 1)  # small sources add a bounded number of slots
     times = draw_slots(sources, s, tasks).groupBy("source_no", "block").agg(F.count("*").alias("times"))
     return pieces.join(times, ["source_no", "block"], "left").withColumn("times", F.coalesce("times", F.lit(0)))
 
@@ -193,7 +199,9 @@ def mix_documents(docs: DataFrame, settings: MixSettings | None = None) -> DataF
     )
     # The whole row travels as one value, so no column of `docs` can clash with those made here.
     rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
-    kept = with_row_key(rows).join(spans, ["doc_id", "content", "copy"])
+    keyed = with_row_key(rows)
+    same = keyed.doc_id.eqNullSafe(spans.doc_id) & (keyed.content == spans.content) & (keyed.copy == spans.copy)
+    kept = keyed.join(spans, same)
     # A space before the first word keeps it apart when it follows another piece.
     spaced = F.concat(F.lit(" "), "text")
     kept = kept.withColumn("pieces", F.regexp_extract_all(spaced, F.lit(f"[\\x20\\x09-\\x0D]*{WORD}"), F.lit(0)))

@@ -30,6 +30,8 @@ _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+#: Most tasks that read frames; beyond it, a task reads several, one after another.
+READ_TASKS = 20_000
 _INDEX = "page_id long, path string, frame int, frame_offset long, frame_length long, record_offset long, record_length long"
 _RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -185,12 +187,14 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     # A frame holds a bounded number of records, so the lists stay small.
     places = F.collect_list(F.array("record_offset", "record_length")).alias("wanted")
-    frames = index.groupBy("path", "frame_offset", "frame_length").agg(places)
-    return frames.mapInPandas(read, _RECORDS)
+    frames = materialize(index.groupBy("path", "frame_offset", "frame_length").agg(places))
+    # The rows are few and short but each stands for much work, so they are spread by count, not by size.
+    tasks = max(1, min(frames.count(), READ_TASKS))
+    return frames.repartitionByRange(tasks, "path", "frame_offset").mapInPandas(read, _RECORDS)
 
 
 def _summary(fields: dict[str, str], payload: bytes) -> tuple[int | None, int, str, str, int | None]:
-    page, original = (re.search(r"\d+", fields.get(k, "")) for k in ("WARC-Record-ID", "WARC-Refers-To"))
+    page, original = (re.search(r"-?\d+(?=>?$)", fields.get(k, "")) for k in ("WARC-Record-ID", "WARC-Refers-To"))
     kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
     size = int(fields["WARC-Payload-Length"])
     if kind == "response":

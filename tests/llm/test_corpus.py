@@ -142,7 +142,7 @@ def test_token_counts_equal_the_library(docs):
 
 
 def test_archives_give_back_every_page(spark):
-    pages = [(1, "u\nv", "<p>é</p>"), (2, None, None), (3, "w", ""), (4, "x", "<p>é</p>"), (5, "y", "z" * 2_000_000), (6, "", "q")]
+    pages = [(1, "u\nv", "<p>é</p>"), (2, None, None), (3, "w", ""), (4, "x", "<p>é</p>"), (5, "y", "z" * 2_000_000), (6, "", "q"), (-7, "n", "r")]
     index = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), jobs.CAPTURED)
     last = {(html or ""): page for page, _, html in pages}
     want = set()

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from bdxlake.llm import jobs, tokens
 from bdxlake.llm.contamination import find_contamination
 from bdxlake.llm.fill_in_middle import TokenEnds, fill_in_middle, restored
+from bdxlake.llm.mixing import mix_documents, mix_shares
 from bdxlake.llm.packing import Places, pack_documents, plan
 
 TOKEN = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
@@ -156,6 +157,23 @@ def test_every_change_of_a_fifth_of_the_words_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(d, d % 1000) for d, _ in rows if d % 1000 < 500}
 
 
+def test_small_sources_come_near_their_targets(spark):
+    sizes = {"a": 40, "b": 130, "c": 200, "d": 1, "e": 30_000, None: 900}
+    rows = [(None if s == "b" else k, " ".join(f"{s}{i}" for i in range(n)), s) for k, (s, n) in enumerate(sizes.items())]
+    rows += [(None, "no id here", "e"), (4, rows[4][1], "e"), (9, None, "a"), (10, "", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {}
+    for r in mix_shares(docs).collect():
+        source = next((s for s, n in sizes.items() if r.source_size == n), "e")
+        size, _, target = taken.get(source, (0, 0, 0.0))
+        taken[source] = (size + r.taken, r.source_size, r.target)
+    for source, (words, size, target) in taken.items():
+        assert abs(words - target) <= max(1, 0.05 * target), (source, words, size, target)
+    mixed = mix_documents(docs).collect()
+    assert sum(len(r.text.split()) for r in mixed) == sum(words for words, _, _ in taken.values())
+    assert any(r.doc_id is None for r in mixed)
+
+
 def test_empty_tables_stay_empty(odd_docs):
     none = odd_docs.limit(0)
     assert fill_in_middle(none).count() == 0
