@@ -10,13 +10,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bdxlake.functions.keys import UMR, broker, key_parts
 from bdxlake.functions.text import fold
 from bdxlake.operators import access
-from bdxlake.operators.billing import anchor_bounds, attach_balances, balance_sums, billing_match
+from bdxlake.operators.billing import (
+    anchor_bounds,
+    attach_balances,
+    balance_sums,
+    balances_at,
+    billing_match,
+    match_text,
+    monthly_balances,
+)
 from bdxlake.operators.files import FILE_COLUMNS, file_manifest, number_files, with_file_names
 from bdxlake.operators.filters import filter_date_range, filter_periods, ordered_range
 from bdxlake.operators.parties import (
@@ -27,9 +35,10 @@ from bdxlake.operators.parties import (
 )
 from bdxlake.operators.quality import filter_by_flags, worst_flag
 from bdxlake.operators.requests import PARTY_PARAMETERS, ROLES
+from bdxlake.session import area, exists, tag
 from bdxlake.session import materialize as compute_once
 from bdxlake.sources.catalogue import project_columns
-from bdxlake.sources.tables import Tables
+from bdxlake.sources.tables import Tables, read_table, table_state
 
 PERIOD = "Reporting_Period_End_Date"
 DEFAULT_GRAIN = (UMR, PERIOD)
@@ -70,6 +79,28 @@ BLANK_MODES = {
 }
 
 
+MODES = [*NAMED_MODES.values(), *BLANK_MODES.values()]
+
+
+def match_kind(mode: ExportMode) -> str:
+    """Modes of one kind find their billing rows alike."""
+    return mode.key if mode.match == "computed" else f"by_{mode.match}"
+
+
+def stored_balances(spark: SparkSession, source: str) -> DataFrame:
+    """Billed amounts to date per match key and month, for every way an export matches billing.
+
+    They are worked out once for each state of the billing table, so that an
+    export reads one row per key instead of all its postings.
+    """
+    location = area(spark, "balances", tag(table_state(spark, source, ["billing_entries"])))
+    if not exists(spark, f"{location}/_SUCCESS"):
+        matches = {match_kind(m): billing_match(m.match, m.key) for m in MODES}
+        balances = monthly_balances(read_table(spark, source, "billing_entries"), matches)
+        balances.write.mode("overwrite").partitionBy("kind").parquet(location)
+    return spark.read.parquet(location)
+
+
 def resolve_mode(export_by: str | None, group_by_selection: str | None) -> tuple[ExportMode, str | None]:
     """The mode and group column of a call; unknown values raise ValueError."""
     g = (group_by_selection or "").rstrip()
@@ -251,11 +282,21 @@ def prepare_export(
     return PreparedExport(rows, mode, group, chosen)
 
 
-def finish_export(t: Tables, prepared: PreparedExport) -> DataFrame:
-    """File names, billing balances, file numbers and the final de-duplication."""
+def finish_export(t: Tables, prepared: PreparedExport, balances: DataFrame | None = None) -> DataFrame:
+    """File names, billing balances, file numbers and the final de-duplication.
+
+    With `balances` (see `stored_balances`) no postings are read.
+    """
     rows, mode, group = prepared.rows, prepared.mode, prepared.group
-    anchor = anchor_bounds(rows)
-    sums = balance_sums(rows, t.billing, mode.key, billing_match(mode.match, mode.key), anchor)
+    anchor, match = anchor_bounds(rows), billing_match(mode.match, mode.key)
+    if balances is None:
+        sums = balance_sums(rows, t.billing, mode.key, match, anchor)
+    else:
+        keys = rows.select(F.col(mode.key).alias("export_key"), match_text(match.export_side).alias("match")).distinct()
+        pairs = keys.withColumns({"request_id": F.lit(0), "kind": F.lit(match_kind(mode)), "anchor": anchor[0]})
+        sums = balances_at(pairs, balances.where(F.col("kind") == match_kind(mode))).select(
+            "export_key", F.col("current_month_sum").alias("current_amount"), F.col("previous_month_sum").alias("previous_amount")
+        )
     named = with_file_names(rows, mode.key, group, mode.prefix, mode.combined)
     out = attach_balances(named, sums, mode.key, single_key=mode.combined)
     out = number_files(out)
@@ -264,14 +305,14 @@ def finish_export(t: Tables, prepared: PreparedExport) -> DataFrame:
     ).distinct()
 
 
-def export_rows(t: Tables, columns: Sequence[str], **options) -> DataFrame:
+def export_rows(t: Tables, columns: Sequence[str], balances: DataFrame | None = None, **options) -> DataFrame:
     """Claim export rows with file assignment and billing balances.
 
-    Options are those of `prepare_export`. Output: FileNumber, the two
+    Options are those of `prepare_export`; for `balances` see `finish_export`. Output: FileNumber, the two
     folders, FileName, the chosen columns in catalogue order, BDX_Key,
     current_month_sum and previous_month_sum, one row per distinct tuple.
     """
-    return finish_export(t, prepare_export(t, columns, **options))
+    return finish_export(t, prepare_export(t, columns, **options), balances)
 
 
 def export_manifest(t: Tables, columns: Sequence[str] = (), **options) -> DataFrame:

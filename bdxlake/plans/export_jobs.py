@@ -18,7 +18,7 @@ from bdxlake.operators.billing import (
 from bdxlake.operators.files import distinct_export_rows, file_numbers, with_file_names
 from bdxlake.operators.quality import attach_integrity_flags, filter_by_flags, worst_flag
 from bdxlake.plans.contract_jobs import smallest_roots
-from bdxlake.plans.export import export_manifest, export_rows
+from bdxlake.plans.export import export_manifest, export_rows, stored_balances
 from bdxlake.session import steps_until_stored, tag
 from bdxlake.sources.sinks import read_export, write_export
 from bdxlake.sources.tables import load_tables
@@ -39,7 +39,8 @@ def _stored(spark: SparkSession, source: str, name: str, columns: list[str], **o
     """Store an export of active contracts under `name`, one result per source, and read it back."""
     export_id = f"{name}-{tag(source)}"
     with steps_until_stored(spark):
-        write_export(export_rows(load_tables(spark, source), columns, umr_criteria="Active", **options), export_id)
+        t, balances = load_tables(spark, source), stored_balances(spark, source)
+        write_export(export_rows(t, columns, balances, umr_criteria="Active", **options), export_id)
     return read_export(spark, export_id)
 
 
