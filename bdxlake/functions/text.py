@@ -25,6 +25,11 @@ def blank_to_zero(c: Column | str) -> Column:
     return F.when(c.isNull() | (F.rtrim(c) == ""), F.lit("0")).otherwise(c)
 
 
+def filled(c: Column | str) -> Column:
+    """Whether a text is there and not blank; NULL for NULL."""
+    return F.rtrim(c) != ""
+
+
 def clean_item(c: Column) -> Column:
     """Turn line feeds, carriage returns, tabs and no-break spaces into spaces, then trim."""
     return F.trim(F.translate(c, "\n\r\t\u00a0", "    "))

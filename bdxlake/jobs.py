@@ -18,8 +18,12 @@ from bdxlake.plans import (
     data_checks,
     export_jobs,
     facet_jobs,
+    finance,
+    history,
     listings,
     load_jobs,
+    month_end,
+    name_repairs,
     request_jobs,
 )
 from bdxlake.streaming import jobs as streams
@@ -137,4 +141,10 @@ JOBS: dict[str, Job] = {
     "reserve_movement": listings.reserve_movement,
     "missing_listings": listings.missing_listings,
     "reports_to_reissue": listings.reports_to_reissue,
+    "claim_version_history": history.claim_version_history,
+    "close_reporting_month": month_end.close_reporting_month,
+    "paid_against_billed": finance.paid_against_billed,
+    "paid_carry_forward_breaks": finance.paid_carry_forward_breaks,
+    "portfolio_position": finance.portfolio_position,
+    "party_name_repairs": name_repairs.party_name_repairs,
 }

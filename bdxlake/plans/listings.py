@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bdxlake.functions.keys import TESTED_RESERVES, UMR
-from bdxlake.functions.text import blank_to_zero, fold
+from bdxlake.functions.text import blank_to_zero, filled, fold
 from bdxlake.sources.ingest import newest_versions
 from bdxlake.sources.tables import CLAIM_COLUMNS, load_tables
 
@@ -18,10 +18,6 @@ PERIOD = "Reporting_Period_End_Date"
 MONEY = "decimal(28,2)"
 
 
-def _filled(column: str) -> Column:
-    return F.rtrim(column) != ""
-
-
 def reserve_movement(spark: SparkSession, source: str) -> DataFrame:
     """Per contract, currency and period: how reserves moved since the listing before.
 
@@ -31,7 +27,7 @@ def reserve_movement(spark: SparkSession, source: str) -> DataFrame:
     """
     rows = (
         load_tables(spark, source)
-        .claims.where(_filled(UMR) & _filled("Claim_Reference") & F.col(PERIOD).isNotNull())
+        .claims.where(filled(UMR) & filled("Claim_Reference") & F.col(PERIOD).isNotNull())
         .select("id", UMR, "Settlement_Currency", "Claim_Reference", PERIOD, *TESTED_RESERVES)
         .dropDuplicates(["id"])
     )
@@ -91,10 +87,10 @@ def missing_listings(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     # Months are counted from year 0, so neighbours differ by one.
     month = F.year(PERIOD) * 12 + F.month(PERIOD) - 1
-    listed = t.claims.where(_filled(UMR)).select(fold(UMR).alias("umr"), month.alias("month"))
+    listed = t.claims.where(filled(UMR)).select(fold(UMR).alias("umr"), month.alias("month"))
     listed = listed.where(F.col("month").isNotNull()).distinct()
     span = listed.agg(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
-    active = t.register.where(F.col("bdx_status") & _filled("umr")).select(fold("umr").alias("umr")).distinct()
+    active = t.register.where(F.col("bdx_status") & filled("umr")).select(fold("umr").alias("umr")).distinct()
     known = active.join(listed, "umr", "left").withColumn("span", span)
     known = known.withColumn("at", F.coalesce("month", F.col("span.first") - 1))
     following = F.lead("at").over(Window.partitionBy("umr").orderBy("at"))
@@ -124,7 +120,7 @@ def reports_to_reissue(spark: SparkSession, source: str) -> DataFrame:
     before = t.claims.join(t.updates.select("id"), "id", "left_semi").dropDuplicates(["id"])
 
     def version(rows: DataFrame, name: str) -> DataFrame:
-        named = _filled(UMR) & F.col(PERIOD).isNotNull()
+        named = filled(UMR) & F.col(PERIOD).isNotNull()
         report = F.when(named, F.struct(fold(UMR).alias("umr"), F.col(PERIOD)))
         content = F.struct(*[c for c in CLAIM_COLUMNS if c != "modified_on"])
         return rows.select("id", report.alias(f"{name}_report"), content.alias(name), F.col("modified_on").alias(f"{name}_on"))
