@@ -135,7 +135,9 @@ JOBS: dict[str, Job] = {
     # callers and listings
     "contract_page_with_total": contract_jobs.inactive_reserved_page_with_total,
     "contract_page_sorted_by_reserve": contract_jobs.contracts_by_reserve,
+    "contract_page_continued": contract_jobs.contracts_by_reserve_continued,
     "facet_scope_with_empty_selection": facet_jobs.facets_without_coverholders,
+    "facets_at_every_step": facet_jobs.facets_at_every_step,
     "facets_for_every_caller": callers.facets_for_every_caller,
     "party_access_audit": callers.party_access_audit,
     "reserve_movement": listings.reserve_movement,

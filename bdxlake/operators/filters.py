@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,14 +65,17 @@ def ordered_range(text_or_pair) -> tuple[date, date]:
 
 
 def filter_date_range(df: DataFrame, column: str, start: date, end: date) -> DataFrame:
-    """Inclusive range on the calendar date of `column`.
+    """Inclusive range on the calendar date of `column`; of a list of dates, one in the range will do.
 
     Written as a half-open timestamp range so the bounds push into the scan.
     """
     c = F.col(column)
     lo = F.lit(start).cast("date")
     hi = F.date_add(F.lit(end).cast("date"), 1)
-    if dict(df.dtypes)[column] == "date":
+    kind = dict(df.dtypes)[column]
+    if kind == "array<date>":
+        return df.where(F.exists(c, lambda day: (day >= lo) & (day < hi)))
+    if kind == "date":
         return df.where((c >= lo) & (c < hi))
     return df.where((c >= lo.cast("timestamp_ntz")) & (c < hi.cast("timestamp_ntz")))
 
@@ -107,6 +110,30 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def _sort_keys(df: DataFrame, sort: Sequence[tuple[str, str]]) -> list[tuple[str, bool]]:
+    """(column, descending) of validated (column, direction) pairs."""
+    keys = []
+    for column, direction in sort:
+        if column not in df.columns:
+            raise ValueError(f"unknown sort column: {column!r}")
+        d = direction.strip().lower()
+        if d not in ("asc", "desc"):
+            raise ValueError(f"unknown sort direction: {direction!r}")
+        keys.append((column, d == "desc"))
+    return keys
+
+
+def _sort_value(df: DataFrame, column: str, value: Column) -> Column:
+    """How a value of `column` sorts: text ignoring case and trailing spaces."""
+    return fold(value) if isinstance(df.schema[column].dataType, StringType) else value
+
+
+def _ordered(df: DataFrame, keys: Sequence[tuple[str, bool]], tie: str) -> DataFrame:
+    """NULL sorts below every value."""
+    values = [(_sort_value(df, c, F.col(c)), down) for c, down in keys]
+    return df.orderBy(*[v.desc_nulls_last() if down else v.asc_nulls_first() for v, down in values], F.col(tie).asc())
+
+
 def sort_and_page(df: DataFrame, sort: Sequence[tuple[str, str]], page: int, page_size: int, tie: str = "id") -> DataFrame:
     """A 1-based page of `df` ordered by validated (column, direction) pairs, then `tie`.
 
@@ -114,22 +141,36 @@ def sort_and_page(df: DataFrame, sort: Sequence[tuple[str, str]], page: int, pag
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
-    order = []
-    for column, direction in sort:
-        if column not in df.columns:
-            raise ValueError(f"unknown sort column: {column!r}")
-        d = direction.strip().lower()
-        if d not in ("asc", "desc"):
-            raise ValueError(f"unknown sort direction: {direction!r}")
-        value = fold(column) if isinstance(df.schema[column].dataType, StringType) else F.col(column)
-        order.append(value.asc_nulls_first() if d == "asc" else value.desc_nulls_last())
-    order.append(F.col(tie).asc())
-    out = df.orderBy(*order)
+    out = _ordered(df, _sort_keys(df, sort), tie)
     if page > 1:
         out = out.offset((page - 1) * page_size)
     return out.limit(page_size)
 
 
+def page_after(
+    df: DataFrame, sort: Sequence[tuple[str, str]], last: Mapping[str, object] | None, page_size: int, tie: str = "id"
+) -> DataFrame:
+    """The rows that follow `last`, the last row of the page before, in the order of `sort_and_page`.
+
+    `last` needs the sort columns and `tie`; None gives the first page. Every
+    page costs the same however far down it lies, and rows that come or go
+    on earlier pages neither repeat nor hide any.
+    """
+    if page_size < 1:
+        raise ValueError("page_size starts at 1")
+    keys = _sort_keys(df, sort)
+    if last is not None:
+        level, after = F.lit(True), F.lit(False)
+        for column, down in keys:
+            kind = df.schema[column].dataType
+            here, seen = (_sort_value(df, column, v) for v in (F.col(column), F.lit(last[column]).cast(kind)))
+            lower, upper = (here, seen) if down else (seen, here)
+            beyond = F.coalesce(upper > lower, upper.isNotNull() & lower.isNull())
+            after, level = after | (level & beyond), level & here.eqNullSafe(seen)
+        df = df.where(after | (level & (F.col(tie) > F.lit(last[tie]))))
+    return _ordered(df, keys, tie).limit(page_size)
+
+
 def total_records(df: DataFrame) -> DataFrame:
     """One row: the number of rows before paging."""
     return df.agg(F.count(F.lit(1)).alias("TotalRecords"))

@@ -12,6 +12,7 @@ from bdxlake.operators.filters import (
     filter_contract_status,
     filter_open_status,
     one_row_per_key,
+    page_after,
     search_contracts,
     sort_and_page,
     total_records,
@@ -57,6 +58,14 @@ def contracts_by_reserve(spark: SparkSession, source: str) -> DataFrame:
     return rows.join(numbers, "id").select("position", *PAGE_COLUMNS)
 
 
+def contracts_by_reserve_continued(spark: SparkSession, source: str) -> DataFrame:
+    """The page after the first 20 active contracts by reserve status, UMR and id, found from the last row of those."""
+    rows = materialize(filtered_contracts(load_tables(spark, source), "Active", "All", "All", "All"))
+    order = (("reserve_status", "asc"), ("umr", "asc"))
+    first = page_after(rows, order, None, 20).select("reserve_status", "umr", "id").collect()
+    return page_after(rows, order, first[-1].asDict() if first else None, 20).select(*PAGE_COLUMNS)
+
+
 def open_claims_search_page(spark: SparkSession, source: str) -> DataFrame:
     """Contracts with open claims whose codes contain 'gl', by claim status descending, rows 51-100."""
     t = load_tables(spark, source)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bdxlake.operators import access
 from bdxlake.operators.filters import filter_date_range, filter_periods, ordered_range
@@ -13,6 +17,7 @@ from bdxlake.plans.facets import (
     own_role_facet,
     party_facet,
     scoped_periods,
+    stored_contract_periods,
     value_facets,
 )
 from bdxlake.sources.tables import load_tables
@@ -47,6 +52,28 @@ def facets_tpa(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def facets_at_every_step(spark: SparkSession, source: str) -> DataFrame:
+    """Filter lists of a TPA caller (the two roots with the smallest ids) who narrows the selection step by step.
+
+    Nothing selected; then the periods of 2023 and 2024; then also the ten
+    coverholder roots with the smallest ids; then also rows loaded in the
+    first half of 2024. All steps read the stored contract periods.
+    """
+    t = replace(load_tables(spark, source), claims=stored_contract_periods(spark, source))
+    caller = smallest_roots(t, "TPA", 2)
+    choices = {
+        PERIOD: "2024-12-31,2023-01-31",
+        "Coverholder_Name": smallest_roots(t, "Coverholder", 10),
+        "modified_on": "2024-06-30,2024-01-01",
+    }
+    steps = []
+    for n in range(len(choices) + 1):
+        chosen = dict(list(choices.items())[:n])
+        lists = filter_facets(t, chosen, role="TPA", role_value=caller, umr_criteria="All", uw_option="All")
+        steps.append(lists.select(F.lit(n).alias("step"), "Field", "FieldName"))
+    return reduce(DataFrame.unionByName, steps)
+
+
 def own_role_facet_job(spark: SparkSession, source: str) -> DataFrame:
     """The own-role facet of a TPA caller naming the two TPA roots with the smallest ids."""
     t = load_tables(spark, source)

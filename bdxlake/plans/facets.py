@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bdxlake.functions.keys import UMR
@@ -20,8 +20,9 @@ from bdxlake.functions.text import fold
 from bdxlake.operators import access
 from bdxlake.operators.filters import filter_date_range, filter_periods, ordered_range
 from bdxlake.operators.requests import PARTY_PARAMETERS
+from bdxlake.session import area, exists, tag
 from bdxlake.session import materialize as compute_once
-from bdxlake.sources.tables import Tables
+from bdxlake.sources.tables import Tables, read_table, table_state
 
 PERIOD = "Reporting_Period_End_Date"
 FACET_FIELDS = ["TPA", "Coverholder", "Unique_Market_Reference_UMR", PERIOD, "Underwriter"]
@@ -84,6 +85,23 @@ def scoped_periods(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def stored_contract_periods(spark: SparkSession, source: str) -> DataFrame:
+    """What facets need of the claims: one row per contract key and period as written, with the days its rows were loaded.
+
+    It is worked out once for each state of the claim table and takes the
+    place of `Tables.claims` in `filter_facets`, so that no selection makes
+    it read claims.
+    """
+    location = area(spark, "contract_periods", tag(table_state(spark, source, ["bdx_rows"])))
+    if not exists(spark, f"{location}/_SUCCESS"):
+        claims = read_table(spark, source, "bdx_rows")
+        periods = claims.groupBy("UMR_Risk_Cat_Section", PERIOD, UMR, "UMR_Risk_Section").agg(
+            F.collect_set(F.col("modified_on").cast("date")).alias("modified_on")
+        )
+        periods.write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
+
+
 def party_facet(periods: DataFrame, t: Tables, role: str, selected: Sequence[str] | None = None) -> DataFrame:
     """(Field, FieldName): parent names of the role's parties bridged to surviving sections.
 

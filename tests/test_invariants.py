@@ -10,6 +10,8 @@ from bdxlake.operators import access
 from bdxlake.plans.contract_jobs import smallest_roots
 from bdxlake.plans.contracts import contract_page, filtered_contracts
 from bdxlake.plans.export import export_rows
+from bdxlake.plans.facet_jobs import facets_at_every_step
+from bdxlake.plans.facets import PERIOD, filter_facets
 from bdxlake.sources.tables import load_tables
 
 COLUMNS = ["Coverholder_Name", "Unique_Market_Reference_UMR", "Reporting_Period_End_Date", "Claim_Status"]
@@ -67,3 +69,20 @@ def test_pages_partition_the_filtered_set(spark, small):
     assert sorted(seen) == sorted(everything)
     total, _ = contract_page(t, "All", "All", "All", "All")
     assert total.collect()[0]["TotalRecords"] == len(everything)
+
+
+def test_facets_from_stored_periods_equal_those_from_claims(spark, small):
+    t = load_tables(spark, small)
+    found = facets_at_every_step(spark, small)
+    assert "bdx_rows" not in "".join(found.inputFiles())
+    rows = [tuple(r) for r in found.collect()]
+    chosen = {
+        PERIOD: "2023-01-31,2024-12-31",
+        "Coverholder_Name": smallest_roots(t, "Coverholder", 10),
+        "modified_on": "2024-01-01,2024-06-30",
+    }
+    for step, filters in ((0, {}), (3, chosen)):
+        caller = smallest_roots(t, "TPA", 2)
+        want = filter_facets(t, filters, role="TPA", role_value=caller, umr_criteria="All", uw_option="All")
+        assert sorted(map(str, (r[1:] for r in rows if r[0] == step))) == sorted(str(tuple(r)) for r in want.collect())
+    assert len({r[0] for r in rows}) == 4

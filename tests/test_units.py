@@ -16,7 +16,7 @@ from bdxlake.operators.requests import (
     request_flag_labels,
     request_validation,
 )
-from bdxlake.operators.filters import ordered_range, sort_and_page
+from bdxlake.operators.filters import ordered_range, page_after, sort_and_page
 from bdxlake.session import safe_name
 from bdxlake.sources.sinks import read_export, write_export
 from bdxlake.sources.tables import PARTY_SCHEMA, REQUEST_SCHEMA
@@ -163,6 +163,18 @@ def test_ordered_range_and_paging(spark):
         sort_and_page(df, [("id; drop table", "asc")], 1, 10)
 
 
+@pytest.mark.parametrize("order", [[("a", "asc"), ("n", "desc")], [("a", "desc"), ("n", "asc")], []])
+def test_pages_continued_from_the_last_row_equal_numbered_pages(spark, order):
+    values = [None, "", "x", "X ", "y"]
+    df = spark.createDataFrame([(i, values[i % 5], None if i % 3 == 0 else i % 4) for i in range(1, 48)], "id long, a string, n int")
+    last, page = None, 0
+    while rows := page_after(df, order, last, 7).collect():
+        page += 1
+        assert rows == sort_and_page(df, order, page, 7).collect()
+        last = rows[-1].asDict()
+    assert page == 7
+
+
 def test_export_round_trip_keeps_blank_and_null_apart(spark):
     rows = [(1, "RptDate-2024-01-31", "", "a/b-(x)"), (2, "RptDate-2024-01-31", None, "a/b-(x)"),
             (3, "RptDate-2024-02-29", "None", None)]
