@@ -27,17 +27,22 @@ CHUNK = 1 << 20
 
 @dataclass(frozen=True)
 class ContextTrees:
-    """Tabulated code lengths.
+    """Tabulated code lengths of the symbols that some language has after a context.
 
     classes: byte to symbol (0: never seen in training). node: the longest
-    kept context for each three preceding symbols. bits[node * symbols +
-    symbol]: code length in each language.
+    kept context for each three preceding symbols. row[node * symbols +
+    symbol]: where `bits` has the symbol's code length in each language, or
+    -1 if none has it there; it then costs the node's `escape` and its code
+    length after the `shorter` context. The root has every symbol.
     """
 
     languages: list[str]
     classes: np.ndarray
     node: np.ndarray
+    row: np.ndarray
     bits: np.ndarray
+    escape: np.ndarray
+    shorter: np.ndarray
     symbols: int
 
 
@@ -83,31 +88,44 @@ def fit_trees(sample: pd.DataFrame, max_contexts: int) -> ContextTrees:
 
     node = np.zeros(a**ORDER, np.int32)
     history = np.arange(a**ORDER)
-    tables = []
-    above = np.full((1, a, n_lang), np.log2(256.0))
+    row = np.full(sum(map(len, kept)) * a, -1, np.int32)
+    bits, escapes, shorter = np.zeros((0, n_lang), np.float32), [], []
     first = 0
     for order, ctx in enumerate(kept):
-        own = np.zeros((len(ctx), a, n_lang))
-        for lang, (k, c) in enumerate(counts):
+        if not len(ctx):
+            continue
+        held = []  # per language: symbols after kept contexts, and how often
+        for k, c in counts:
             context = k // a % a**order
-            i = np.minimum(np.searchsorted(ctx, context), max(len(ctx) - 1, 0))
-            ok = ctx[i] == context if len(ctx) else np.zeros(len(k), bool)
-            np.add.at(own[:, :, lang], (i[ok], (k % a)[ok]), c[ok])
-        if order:  # the context one byte shorter, or the longest that was kept
-            shorter = node[ctx % a ** (order - 1)] if order > 1 else np.zeros(len(ctx), np.int32)
-            above = np.concatenate(tables)[shorter]
-        n, kinds = own.sum(axis=1, keepdims=True), (own > 0).sum(axis=1, keepdims=True)
+            i = np.minimum(np.searchsorted(ctx, context), len(ctx) - 1)
+            ok = ctx[i] == context
+            pair, at = np.unique(i[ok] * a + k[ok] % a, return_inverse=True)
+            held.append((pair, np.bincount(at, c[ok], len(pair))))
+        pairs = np.unique(np.concatenate([p for p, _ in held] + ([] if order else [np.arange(a)])))
+        own = np.zeros((len(pairs), n_lang))
+        for lang, (pair, count) in enumerate(held):
+            own[np.searchsorted(pairs, pair), lang] = count
+        at, symbol = pairs // a, pairs % a
+        starts = np.searchsorted(at, np.arange(len(ctx)))
+        n, kinds = np.add.reduceat(own, starts), np.add.reduceat((own > 0).astype(float), starts)
+        # The context one byte shorter, or the longest that was kept, has all symbols that this one has.
+        parent = node[ctx % a ** (order - 1)] if order else np.zeros(1, np.int32)
+        above = bits[row[parent[at].astype(np.int64) * a + symbol]] if order else np.log2(256.0)
         with np.errstate(divide="ignore", invalid="ignore"):
-            hit = -np.log2(own / (n + kinds))
+            hit = -np.log2(own / (n + kinds)[at])
             escape = np.where(n > 0, -np.log2(kinds / (n + kinds)), 0.0)
-        tables.append(np.where(own > 0, hit, escape + above))
-        if len(ctx) and order:
+        row[first * a + pairs] = len(bits) + np.arange(len(pairs))
+        bits = np.concatenate([bits, np.where(own > 0, hit, escape[at] + above).astype(np.float32)])
+        escapes.append(escape.astype(np.float32))
+        shorter.append(parent)
+        if order:
             recent = history % a**order
             i = np.minimum(np.searchsorted(ctx, recent), len(ctx) - 1)
             node = np.where(ctx[i] == recent, first + i, node).astype(np.int32)
         first += len(ctx)
-    bits = np.concatenate(tables).reshape(-1, n_lang).astype(np.float32)
-    return ContextTrees([str(x) for x in languages], classes, node, bits, a)
+    return ContextTrees(
+        [str(x) for x in languages], classes, node, row, bits, np.concatenate(escapes), np.concatenate(shorter), a
+    )
 
 
 def code_lengths(text: str, trees: ContextTrees) -> np.ndarray:
@@ -118,7 +136,14 @@ def code_lengths(text: str, trees: ContextTrees) -> np.ndarray:
     for start in range(ORDER, len(s), CHUNK):
         end = min(start + CHUNK, len(s))
         recent = s[start - 1 : end - 1] + s[start - 2 : end - 2] * a + s[start - 3 : end - 3] * (a * a)
-        total += trees.bits[trees.node[recent].astype(np.int64) * a + s[start:end]].sum(axis=0, dtype=np.float64)
+        at, symbol = trees.node[recent].astype(np.int64), s[start:end]
+        while len(at):
+            row = trees.row[at * a + symbol]
+            new = row < 0
+            total += trees.bits[row[~new]].sum(axis=0, dtype=np.float64)
+            at, symbol = at[new], symbol[new]
+            total += trees.escape[at].sum(axis=0, dtype=np.float64)
+            at = trees.shorter[at].astype(np.int64)
     return total
 
 
