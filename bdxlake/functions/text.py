@@ -65,3 +65,10 @@ def like_to_regex(text: str) -> str:
             out.append(re.escape(ch))
         i += 1
     return "(?is)^.*" + "".join(out) + ".*$"
+
+
+def literal_pieces(text: str, size: int) -> list[str]:
+    """Lower-case runs of `size` ASCII characters that every text matching `like_to_regex(text)` holds."""
+    runs = re.split(r"%|_|\[[^\]]*\]", text)
+    pieces = {run[i : i + size].lower() for run in runs for i in range(len(run) - size + 1)}
+    return sorted(p for p in pieces if p.isascii())

@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "contract_page_coverholder": contract_jobs.coverholder_page,
     "contract_status_filter": contract_jobs.inactive_contracts,
     "contract_search": contract_jobs.pattern_search,
+    "contract_search_indexed": contract_jobs.indexed_search,
     "register_dedupe": contract_jobs.register_dedupe,
     "bdx_key_status": contract_jobs.bdx_key_status,
     "register_with_status": contract_jobs.register_with_status,

@@ -17,6 +17,7 @@ from bdxlake.operators.filters import (
     sort_and_page,
     total_records,
 )
+from bdxlake.operators.search_index import find_contracts
 from bdxlake.operators.status import attach_contract_status, contract_status, displayed
 from bdxlake.plans.contracts import contract_page, filtered_contracts
 from bdxlake.session import materialize
@@ -94,6 +95,11 @@ def pattern_search(spark: SparkSession, source: str) -> DataFrame:
     return search_contracts(t.register, "b0[1-4]_7").select("id", "umr").dropDuplicates(["id"])
 
 
+def indexed_search(spark: SparkSession, source: str) -> DataFrame:
+    """Contracts of broker B0870 that began in 2023, found through the index of code pieces."""
+    return find_contracts(spark, source, "B0870___23")
+
+
 def register_dedupe(spark: SparkSession, source: str) -> DataFrame:
     """One row per register id."""
     t = load_tables(spark, source)

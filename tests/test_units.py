@@ -1,5 +1,6 @@
 """Building blocks checked against brute force and hand-made odd inputs."""
 
+import os
 import random
 import re
 from datetime import date
@@ -16,10 +17,11 @@ from bdxlake.operators.requests import (
     request_flag_labels,
     request_validation,
 )
-from bdxlake.operators.filters import ordered_range, page_after, sort_and_page
+from bdxlake.operators.filters import ordered_range, page_after, search_contracts, sort_and_page
+from bdxlake.operators.search_index import find_contracts
 from bdxlake.session import safe_name
 from bdxlake.sources.sinks import read_export, write_export
-from bdxlake.sources.tables import PARTY_SCHEMA, REQUEST_SCHEMA
+from bdxlake.sources.tables import PARTY_SCHEMA, REQUEST_SCHEMA, load_tables
 
 
 def test_blank_to_zero_and_fold(spark):
@@ -175,6 +177,17 @@ def test_pages_continued_from_the_last_row_equal_numbered_pages(spark, order):
     assert page == 7
 
 
+@pytest.mark.parametrize(
+    "text", ["b3180", "GL", "", "%", "t[1-2]c", "B0870%00[0-3]_", "0000_1", "zzzz", "b0zzz%000", "CAT2", "[^a-c]0000", "T22", "b3180a%000", "[000"]
+)
+def test_indexed_search_equals_a_search_of_the_register(spark, data_dir, text):
+    for folder in ("sf0.001", "odd"):
+        source = os.path.join(data_dir, folder)
+        want = search_contracts(load_tables(spark, source).register, text).select("id").distinct()
+        found = [r["id"] for r in find_contracts(spark, source, text).collect()]
+        assert sorted(found) == sorted(r["id"] for r in want.collect())
+
+
 def test_export_round_trip_keeps_blank_and_null_apart(spark):
     rows = [(1, "RptDate-2024-01-31", "", "a/b-(x)"), (2, "RptDate-2024-01-31", None, "a/b-(x)"),
             (3, "RptDate-2024-02-29", "None", None)]
