@@ -167,6 +167,8 @@ def _mixed(docs: DataFrame, s: MixSettings) -> DataFrame:
     words = sources.agg(F.sum("target")).first()[0] or 0
     tasks = min(s.shards, int(words / s.block / SLOTS_PER_TASK) + 1)  # small sources add a bounded number of slots
     times = draw_slots(sources, s, tasks).groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    # There are as many blocks as the text is long, though Spark judges their size by the few sources they come from.
+    times = times.hint("merge")
     return pieces.join(times, ["source_no", "block"], "left").withColumn("times", F.coalesce("times", F.lit(0)))
 
 

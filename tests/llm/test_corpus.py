@@ -108,6 +108,12 @@ def test_mixed_texts_hold_the_words_taken(docs):
     assert {r.doc_id: len(r.text.encode().split()) for r in mixed.collect()} == {d: n for d, n in taken.items() if n}
 
 
+def test_mix_sends_no_blocks_to_every_task(docs):
+    plan = mix_shares(docs)._jdf.queryExecution().executedPlan().toString().splitlines()
+    joins = [line for line in plan if "Join" in line and "block#" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]
+
+
 def test_token_files_round_trip(docs):
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file(jobs.WORD_TOKENIZER))
     want, start = set(), 0
