@@ -14,7 +14,7 @@ def pairs_kept(df):
     return any(re.search(r"\b(scope|request_id)#", k) and re.search(r"\b(section_key|fkey|_folded)#", k) for k in keys)
 
 
-@pytest.mark.parametrize("job", ["entitled_sections"])
+@pytest.mark.parametrize("job", ["entitled_sections", "export_scope_sections"])
 def test_pairs_are_not_kept(spark, small, job):
     out = getattr(request_jobs, job)(spark, small)
     assert not pairs_kept(out)
