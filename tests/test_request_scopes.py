@@ -14,7 +14,7 @@ def pairs_kept(df):
     return any(re.search(r"\b(scope|request_id)#", k) and re.search(r"\b(section_key|fkey|_folded)#", k) for k in keys)
 
 
-@pytest.mark.parametrize("job", ["entitled_sections", "export_scope_sections"])
+@pytest.mark.parametrize("job", ["entitled_sections", "export_scope_sections", "facet_scope_sections"])
 def test_pairs_are_not_kept(spark, small, job):
     out = getattr(request_jobs, job)(spark, small)
     assert not pairs_kept(out)
@@ -30,3 +30,20 @@ def test_union_of_parties_gives_each_section_once(spark):
     )
     want = sorted({(s, k) for s, p in aliases for q, k in bridge if p == q})
     assert sorted(map(tuple, out.collect())) == want
+
+
+def test_shared_sections_equal_the_intersection(spark):
+    bridge = [
+        ("TPA", 1, "S1"), ("TPA", 2, "s1 "), ("TPA", 1, "S2"), ("Coverholder", 1, "S1"), ("Coverholder", 3, "S2"),
+        ("Coverholder", 3, "s1"), ("Underwriter", 5, "S2"), ("Underwriter", 5, "S3"),
+    ]
+    aliases = [
+        (1, "TPA", 1), (1, "TPA", 2), (1, "Coverholder", 1), (2, "TPA", 2), (2, "Underwriter", 9), (3, "TPA", 2),
+        (3, "Underwriter", 5), (4, "TPA", 1), (4, "Coverholder", 3), (4, "Underwriter", 5), (5, "Coverholder", 3),
+    ]
+    b = spark.createDataFrame(bridge, "role string, party_id long, section_key string")
+    a = spark.createDataFrame(aliases, "scope long, role string, alias_id long")
+    wide = b.selectExpr("role", "party_id", "section_key", "'' umr", "'' risk_code", "'' section_no")
+    want = access.intersect_scopes(access.bridged_sections(wide, a))
+    out = sorted(map(tuple, access.shared_sections(b, a).collect()))
+    assert out == sorted(map(tuple, want.collect())) and {s for s, _ in out} == {1, 2, 4, 5}
