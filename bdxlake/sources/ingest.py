@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bdxlake.functions.keys import UMR
-from bdxlake.session import area, tag
+from bdxlake.session import area, materialize, tag
 from bdxlake.sources.tables import CLAIM_COLUMNS, read_table
 
 PERIOD = "Reporting_Period_End_Date"
+#: Most ids with several versions that are sent to every executor; beyond it, all rows are compared by shuffle.
+BROADCAST_IDS = 5_000_000
 
 
 def quarantine_reason() -> Column:
@@ -58,6 +60,22 @@ def read_clean_claims(spark: SparkSession, location: str) -> DataFrame:
 def newest_rows(rows: DataFrame) -> DataFrame:
     """One row per id of claim rows with a `source_rank`: the greatest modified_on, then the greatest rank.
 
+    Most ids have a single version. Those rows pass as they are, and only ids
+    with several versions are shuffled and compared. The ids alone are read
+    first to tell which these are.
+    """
+    rows = rows.select(*CLAIM_COLUMNS, "source_rank")
+    several = materialize(rows.groupBy("id").count().where("count > 1").select("id"))
+    if several.count() > BROADCAST_IDS:
+        return _newest(rows)
+    several = F.broadcast(several)
+    same = rows["id"].eqNullSafe(several["id"])
+    return rows.join(several, same, "left_anti").unionByName(_newest(rows.join(several, same, "left_semi")))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """`newest_rows` by comparing all rows.
+
     A single aggregation of max(struct(modified_on, rank, columns...)) picks
     the winner; it combines map-side, so no id's versions are gathered in one
     place before reducing.

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bdxlake.operators.status import contract_status
+from bdxlake.sources import ingest
 from bdxlake.sources.ingest import newest_versions
 from bdxlake.sources.tables import CLAIM_COLUMNS, load_tables, read_table
 from bdxlake.streaming import jobs as streams
@@ -67,3 +68,17 @@ def test_small_delivery_leaves_the_table_as_it_is(spark, small, tmp_path):
 def test_nothing_stored_yet_gives_no_rows(spark, tmp_path):
     assert stored_claims.read_claims(spark, str(tmp_path)).count() == 0
     assert stored_claims.read_status(spark, str(tmp_path)).count() == 0
+
+
+def test_newest_rows_compare_only_ids_with_several_versions(spark, small, monkeypatch):
+    t = load_tables(spark, small)
+    rows = t.claims.withColumn("source_rank", F.lit(0)).unionByName(t.updates.withColumn("source_rank", F.lit(1)))
+    rows = rows.unionByName(rows.where("id % 7 = 0"))  # made-up copies
+    some = ingest.newest_rows(rows)
+    plan = some._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan  # the first passes rows on, the second picks those to compare
+    monkeypatch.setattr(ingest, "BROADCAST_IDS", 0)
+    every = ingest.newest_rows(rows)
+    assert "Join" not in every._jdf.queryExecution().optimizedPlan().toString()
+    assert _rows(some) == _rows(every)
+    assert some.count() == rows.select("id").distinct().count()
