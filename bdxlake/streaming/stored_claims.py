@@ -61,13 +61,6 @@ def _changes(spark: SparkSession, folder: str, schema: StructType | str, upto: i
     return (rows if before is None else rows.where(F.col("delivery") < before)).drop("delivery")
 
 
-def _laid_over(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """The newest version of every row; only ids with changes are compared, the rest of the base passes through."""
-    ids = changes.select("id").distinct()
-    compared = base.join(ids, "id", "left_semi").unionByName(changes)
-    return base.join(ids, "id", "left_anti").unionByName(newest_rows(compared))
-
-
 def _counts(rows: DataFrame, sign: int) -> DataFrame:
     """Claim rows per BDX key and flag value, times `sign`."""
 
@@ -116,8 +109,11 @@ def take_in(table: str, fold_at: float = FOLD_AT) -> Callable[[DataFrame, int],
 
 
 def _versions(spark: SparkSession, table: str, base: Base) -> DataFrame:
-    rows = spark.read.schema(VERSIONS).parquet(f"{table}/{base.turn}/rows")
-    return _laid_over(rows, _changes(spark, f"{table}/{base.turn}/changes", VERSIONS, base.upto))
+    """The newest version of every row: the base, with the changes since, if any, laid over it."""
+    rows, changes = spark.read.schema(VERSIONS).parquet(f"{table}/{base.turn}/rows"), f"{table}/{base.turn}/changes"
+    if not exists(spark, changes):
+        return rows
+    return newest_rows(rows.unionByName(_changes(spark, changes, VERSIONS, base.upto)))
 
 
 def read_claims(spark: SparkSession, table: str) -> DataFrame:

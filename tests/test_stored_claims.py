@@ -82,3 +82,9 @@ def test_newest_rows_compare_only_ids_with_several_versions(spark, small, monkey
     assert "Join" not in every._jdf.queryExecution().optimizedPlan().toString()
     assert _rows(some) == _rows(every)
     assert some.count() == rows.select("id").distinct().count()
+
+
+def test_claims_without_changes_are_read_as_stored(spark, small, tmp_path):
+    table = str(tmp_path / "table")
+    stored_claims.take_in(table)(load_tables(spark, small).claims.withColumn("source_rank", F.lit(0)), 0)
+    assert "Exchange hashpartitioning" not in stored_claims.read_claims(spark, table)._jdf.queryExecution().executedPlan().toString()
