@@ -121,6 +121,12 @@ def test_claims_are_scanned_once_for_all_requests(spark, source):
     assert sr.requested_rows(t, options, aliases, own)._jdf.queryExecution().executedPlan().toString().count("bdx_rows.parquet") == 1
 
 
+def test_flag_screen_stores_no_row_per_request_and_claim(spark, source):
+    t = load_tables(spark, source[0])
+    plan = sr.flag_screen(t, materialize(sr.runnable_requests(t)[0]))._jdf.queryExecution().executedPlan().toString()
+    assert "bdx_rows.parquet" in plan  # counted while claims are read, not from stored rows
+
+
 def test_single_export_replaces_one_of_a_batch(spark, source):
     folder, _ = source
     before = {r.request_id: r.rows for r in batch.export_request_batch(spark, folder).collect() if r.status == "stored"}
