@@ -148,3 +148,14 @@ def test_text_that_looks_like_an_array_stays_text(spark):
          ("p5", "2024-02-01"), ("p5", "2023-01-01")]
     )
     assert [str(r.start) for r in request_date_ranges(requests, ("p5",)).collect()] == ["2023-01-01"]
+
+
+def test_export_rows_are_written_once(spark, source, monkeypatch):
+    folder, _ = source
+    batch.export_request_batch(spark, folder)
+    one = read_export(spark, 103)
+    write_export(spark.createDataFrame(one.collect(), one.schema), 103)  # the next batch runs it again
+    stored = []
+    monkeypatch.setattr(batch, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    batch.export_request_batch(spark, folder)
+    assert stored and not any("FileNumber" in columns for columns in stored)
