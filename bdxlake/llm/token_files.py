@@ -62,11 +62,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
     target = folder or area(spark, "tokens", uuid.uuid4().hex)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = word_ids(tokenizer_path), struct.pack("<I", end_id)
+        encoder = word_ids(tokenizer_path)
         part, groups, out, path = TaskContext.get().partitionId(), [], None, ""
         doc_ids: list[int | None] = []
         lengths: list[int] = []
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
         total = 0
 
         def flush() -> None:
@@ -74,7 +74,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
             if out is None:
                 path, out = files.create(target, ".tokens")
                 out.write(MAGIC)
-            data = pack_group(doc_ids, lengths, np.frombuffer(b"".join(held), "<u4"))
+            data = pack_group(doc_ids, lengths, np.concatenate(held))
             groups.append((part, len(groups), path, out.tell(), len(data), len(doc_ids), total))
             out.write(data)
             doc_ids.clear()
@@ -83,12 +83,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
             total = 0
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_each(batch["text"], end_id), strict=True):
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                lengths.append(len(ids) // 4)
+                lengths.append(len(ids))
                 held.append(ids)
-                total += len(ids) // 4
+                total += len(ids)
                 if total >= GROUP_IDS:
                     flush()
         if doc_ids:

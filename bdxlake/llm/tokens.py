@@ -9,11 +9,16 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+import string
+import struct
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +26,18 @@ from tokenizers import Tokenizer
 
 #: Distinct words remembered at a time; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 400_000
+#: Characters of texts that are encoded together; a longer text is encoded alone, as a whole.
+TOGETHER = 4_000_000
 
 SPACE = "▁"  # how SentencePiece writes a space
 _RUN = re.compile(f"{SPACE}+[^{SPACE}]*")
 
+_ACCENTED = [chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()]
+#: Latin letters, and the marks after them.
+_LETTERS = re.compile(f"([A-Za-z{''.join(_ACCENTED)}]+)([{re.escape(string.punctuation)}]*)")
+#: Byte-level models write bytes that don't print as the characters from 256 on.
+_PRINTABLE = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+
 
 class WordIds(dict):
     """Word to its token ids, as little-endian unsigned 32-bit bytes, for a `tokenizers` file.
@@ -42,27 +55,32 @@ class WordIds(dict):
         self.model = self.tokenizer.model
         one = [self._encode([t])[0] for t in ("a", "b", " ", "a b", "a\nb")]
         self.by_word = one[2] == b"" and one[3] == one[4] == one[0] + one[1]
-        # Letters go straight to the model if neither case nor a full stop or comma after them matters to it.
-        tried = ["a", "the", "Where", "UNDERSTANDING", "qzxv", "internationally"]
-        apart = [self._of_letters(w.lower()) + self._encode([e])[0] for w in tried for e in ("", ",", ".")]
-        self.plain = self.by_word and apart == self._encode([w + e for w in tried for e in ("", ",", ".")])
+        # Letters go straight to the model if neither case nor marks after them matter to it.
+        tried = ["a", "the", "Where", "UNDERSTANDING", "qzxv", "internationally", "Éléments", *_ACCENTED]
+        marks = ["", *string.punctuation, "$$$", ".&&&"]
+        apart = [self._of_letters(w.lower()) + self._encode([e])[0] for w in tried for e in marks]
+        self.plain = self.by_word and apart == self._encode([w + e for w in tried for e in marks])
 
     def _encode(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _of_letters(self, word: str) -> bytes:
-        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+        """The ids of a lower-case word; the model reads its bytes as printable characters."""
+        text = word if word.isascii() else word.encode().decode("latin-1").translate(_PRINTABLE)
+        ids = [t.id for t in self.model.tokenize(text)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, words: list[str]) -> None:
         odd = []
         for w in words:
             if w in self.older:
                 self[w] = self.older[w]
-            elif self.plain and w.isascii() and w.isalpha():
-                self[w] = self._of_letters(w.lower())
-            elif self.plain and w.isascii() and w[:-1].isalpha() and w[-1] in ",.":
-                self[w] = self._of_letters(w[:-1].lower()) + self._mark(w[-1])
+            elif self.plain and (parts := _LETTERS.fullmatch(w)):
+                letters, marks = parts[1].lower(), parts[2]
+                if letters not in self:
+                    self[letters] = self.older.get(letters) or self._of_letters(letters)
+                self[w] = self[letters] + self._mark(marks) if marks else self[letters]
             else:
                 odd.append(w)
         self.update(zip(odd, self._encode(odd), strict=True))
@@ -75,14 +93,52 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._encode([text])[0]
-        words = text.replace("\n", " ").split(" ")
+        return b"".join(self._of_words(text.replace("\n", " ").split(" ")))
+
+    def _of_words(self, words: list[str]) -> Iterator[bytes]:
         if new := {w for w in words if w not in self}:
             if len(self) + len(new) > REMEMBERED_WORDS:
                 self.older = dict(self)
                 self.clear()
                 new = set(words)
             self._learn(list(new))
-        return b"".join(map(self.__getitem__, words))
+        return map(self.__getitem__, words)
+
+    def encode_each(self, texts: Sequence[str], end_id: int) -> Iterator[np.ndarray]:
+        """The ids of every whole text in turn, with `end_id` after them.
+
+        Texts are taken together up to `TOGETHER` characters, so that Python
+        looks up each of their distinct words once; numpy does the rest.
+        """
+        held: list[str] = []
+        size = 0
+        for text in texts:
+            if held and size + len(text) > TOGETHER:
+                yield from self._encode_together(held, end_id)
+                held, size = [], 0
+            held.append(text)
+            size += len(text)
+        if held:
+            yield from self._encode_together(held, end_id)
+
+    def _encode_together(self, texts: list[str], end_id: int) -> Iterator[np.ndarray]:
+        if not self.by_word:
+            end = np.array([end_id], "<u4")
+            yield from (np.concatenate([np.frombuffer(ids, "<u4"), end]) for ids in self._encode(texts))
+            return
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        known = list(self._of_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        # The end id counts as one more word, which follows the last of each text.
+        ids = np.frombuffer(b"".join([*known, struct.pack("<I", end_id)]), "<u4")
+        lengths = np.array([*map(len, known), 4]) // 4
+        ends = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
+        order = np.insert(words.indices.to_numpy(), ends, len(known))
+        taken = lengths[order]
+        after = np.cumsum(taken)
+        found = ids[np.repeat((np.cumsum(lengths) - lengths)[order] - after + taken, taken) + np.arange(after[-1])]
+        bounds = [0, *after[ends + np.arange(len(ends))].tolist()]
+        yield from (found[a:b] for a, b in pairwise(bounds))
 
 
 class WordCounts(dict):

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bdxlake.llm import jobs, near_duplicates, range_coder
+from bdxlake.llm import jobs, near_duplicates, range_coder, tokens
 from bdxlake.llm.contamination import find_contamination
 from bdxlake.llm.language import identify_language, train_languages
 from bdxlake.llm.mixing import mix_documents, mix_shares
@@ -125,6 +125,24 @@ def test_token_files_round_trip(docs):
     assert set(map(tuple, read_token_files(files).collect())) == want
 
 
+def test_texts_encoded_together_equal_the_library(monkeypatch):
+    path = jobs.tokenizer_file(jobs.WORD_TOKENIZER)
+    # Made up for the test: accents, runs of marks, a special token's text and white space of all kinds.
+    texts = ["", "Éléments, naïve$$$ naïve", "\n", "a's b'. <|endoftext|> x<|endoftext|>", " Straße\t12 \n\nÿ!!", "e\u0301 日本 語", ""]
+    want = [[*e.ids, 2] for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    for together in (1, 30, 4_000_000):
+        monkeypatch.setattr(tokens, "TOGETHER", together)
+        assert [ids.tolist() for ids in tokens.WordIds(path).encode_each(texts, 2)] == want
+
+
+def test_accented_words_with_marks_go_straight_to_the_model(monkeypatch):
+    encoder = tokens.WordIds(jobs.tokenizer_file(jobs.WORD_TOKENIZER))
+    slow, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda words: slow.extend(words) or encode(words))
+    encoder.encode("Éléments naïve$$$ Straße, Where&&&")
+    assert sorted(slow) == ["$$$", "&&&", ","]
+
+
 @pytest.mark.parametrize("ids", [[], [7], [5] * 9000, list(range(6000)), [1, 2, 3, 4] * 3000])
 def test_range_coder_round_trip(ids):
     ids = np.array(ids, np.uint32)
