@@ -43,6 +43,10 @@ def order0_shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values.astype(np.uint32), shares
 
 
+#: Change of trust by trust so far, first for predictions that did not come true, then for those that did.
+_TRUST = np.array([0, 0, -1, -1, 1, 1, 1, 0], np.int32)
+
+
 class _Model:
     """Predictions for the next id of every block; ids are ranks among the group's distinct ids.
 
@@ -55,36 +59,42 @@ class _Model:
         self.row = np.arange(2 * blocks).reshape(2, blocks) * CONTEXTS
         self.level = np.arange(2 * blocks).reshape(2, blocks) * 4
         self.entries = np.zeros(2 * blocks * CONTEXTS, np.int32)
-        self.rates = np.full(2 * blocks * 4, 2048, np.int64)
-        self.context = np.zeros((2, blocks), np.int64)
+        self.rates = np.full(2 * blocks * 4, 2048, np.int32)
+        # Only the low bits of a context say where it is remembered, so 32 bits will do.
+        self.context = np.zeros((2, blocks), np.int32)
+        last = np.arange(len(shares)) * 40503
+        self.as_last, self.as_second_last = (c.astype(np.int32) for c in (last, last + last // 3))
+        self.before = np.zeros(blocks, np.int32)
 
     def predict(self) -> None:
         """Look up both contexts' predictions and give each its part of the probability."""
         self.at = self.row + ((self.context ^ (self.context >> 12)) & (CONTEXTS - 1))
-        self.entry = self.entries[self.at].astype(np.int64)
+        self.entry = self.entries.take(self.at)
         self.said = self.entry >> 2
         self.rate_at = self.level + (self.entry & 3)
-        self.rate = self.rates[self.rate_at]
+        self.rate = self.rates.take(self.rate_at)
         room = 7 << (MASS_BITS - 3)  # an eighth at least stays with order 0
-        self.second = (self.rate[1] * room) >> 16
-        self.first = ((room - self.second) * self.rate[0]) >> 16
+        self.second = np.multiply(self.rate[1], room >> 16, dtype=np.int64)
+        self.first = np.multiply(room - self.second, self.rate[0], dtype=np.int64) >> 16
         self.rest = (1 << MASS_BITS) - self.first - self.second
 
     def interval(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(start, width) of each block's id `x`."""
-        low, high = (self.below[x] * self.rest) >> SHARE_BITS, (self.below[x + 1] * self.rest) >> SHARE_BITS
+        ids = np.stack((x, x + 1))  # an id ends where the next one starts
         one, two = self.said
-        start = low + self.first * (one < x) + self.second * (two < x)
-        return start, high - low + self.first * (one == x) + self.second * (two == x)
+        start, end = ((self.below.take(ids) * self.rest) >> SHARE_BITS) + self.first * (one < ids) + self.second * (two < ids)
+        return start, end - start
 
     def learn(self, x: np.ndarray) -> None:
         """Adapt to the ids that came."""
         hit = self.said == x
-        self.rates[self.rate_at] = self.rate + ((hit * 65_000 - self.rate) >> 5)
-        unsure = np.where(self.entry & 2, self.entry - 1, x * 4 + 1)
-        self.entries[self.at] = np.where(hit, np.minimum(self.entry + 1, self.entry | 3), unsure)
-        self.context[1] = self.context[0] + self.context[0] // 3 + x * 30011
-        self.context[0] = x * 40503
+        self.rates[self.rate_at] = self.rate + ((hit * np.int32(65_000) - self.rate) >> 5)
+        # A prediction that came true is trusted more, up to 3; one that did not, less, and below 2 the new id replaces it.
+        trusted = self.entry + _TRUST.take((self.entry & 3) + hit * np.int32(4))
+        self.entries[self.at] = np.where(hit | ((self.entry & 2) > 0), trusted, x * 4 + 1)
+        self.context[1] = self.before + x * np.int32(30011)
+        self.context[0] = self.as_last.take(x)
+        self.before = self.as_second_last.take(x)
 
 
 def encode(ids: np.ndarray) -> bytes:
@@ -113,7 +123,7 @@ def _encode_blocks(ranks: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, n
     low, span = np.zeros(blocks, np.int64), np.full(blocks, 1 << (LOW_BITS + 32))
     out = np.zeros((blocks, length * MASS_BITS // 32 + 8), np.int64)
     used = np.zeros(blocks, np.int64)
-    for x in np.ascontiguousarray(ranks.T):
+    for x in np.ascontiguousarray(ranks.T, np.int32):
         model.predict()
         start, width = model.interval(x)
         unit = span >> MASS_BITS
@@ -158,23 +168,25 @@ def decode(data: bytes) -> np.ndarray:
 def _decode_blocks(digits: np.ndarray, length: int, shares: np.ndarray) -> np.ndarray:
     blocks = len(digits)
     model = _Model(blocks, shares)
-    owner = np.repeat(np.arange(len(shares)), shares)
+    owner = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
     code = (digits[:, 0] << LOW_BITS) | (digits[:, 1] >> SPARE_BITS)
     span = np.full(blocks, 1 << (LOW_BITS + 32))
     next_digit = np.ones(blocks, np.int64)
     last_digit = digits.shape[1] - 2
-    ranks = np.empty((length, blocks), np.int64)
+    ranks = np.empty((length, blocks), np.int32)
     for t in range(length):
         model.predict()
         unit = span >> MASS_BITS
-        # Damaged data may lead anywhere; the bounds keep it inside the tables until the checksum tells.
-        v = np.clip(code // unit, 0, (1 << MASS_BITS) - 1)
+        v = code // unit
         start, width = model.interval(model.said)
         after = v >= start + width
         one, two = (v >= start) & ~after
         rest = v - model.first * after[0] - model.second * after[1]
         share = (((rest + 1) << SHARE_BITS) - 1) // model.rest
-        x = np.where(one, model.said[0], np.where(two, model.said[1], owner[np.clip(share, 0, len(owner) - 1)]))
+        # Damaged data may lead anywhere; clipping keeps it inside the table until the checksum tells.
+        x = owner.take(share, mode="clip")
+        np.copyto(x, model.said[1], where=two)
+        np.copyto(x, model.said[0], where=one)
         start, width = model.interval(x)
         code -= unit * start
         span = unit * width

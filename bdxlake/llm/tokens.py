@@ -35,10 +35,19 @@ _RUN = re.compile(f"{SPACE}+[^{SPACE}]*")
 _ACCENTED = [chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()]
 #: Latin letters, and the marks after them.
 _LETTERS = re.compile(f"([A-Za-z{''.join(_ACCENTED)}]+)([{re.escape(string.punctuation)}]*)")
+_PARTS = f"^(?P<letters>[A-Za-z{''.join(_ACCENTED)}]+)(?P<marks>[{re.escape(string.punctuation)}]*)$"
 #: Byte-level models write bytes that don't print as the characters from 256 on.
 _PRINTABLE = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
+def _joined(ids: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(ids of the words that `order` numbers, length of each); `ids` holds every distinct word's, one after another."""
+    taken = lengths[order]
+    after = np.cumsum(taken)
+    first = np.cumsum(lengths) - lengths
+    return ids[np.repeat(first[order] - after + taken, taken) + np.arange(taken.sum())], taken
+
+
 class WordIds(dict):
     """Word to its token ids, as little-endian unsigned 32-bit bytes, for a `tokenizers` file.
 
@@ -128,19 +137,37 @@ class WordIds(dict):
             return
         split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        known = list(self._of_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        ids, lengths = self._of_column(words.dictionary)
         # The end id counts as one more word, which follows the last of each text.
-        ids = np.frombuffer(b"".join([*known, struct.pack("<I", end_id)]), "<u4")
-        lengths = np.array([*map(len, known), 4]) // 4
+        ids, lengths = np.append(ids, np.uint32(end_id)), np.append(lengths, 1)
         ends = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
-        order = np.insert(words.indices.to_numpy(), ends, len(known))
-        taken = lengths[order]
-        after = np.cumsum(taken)
-        found = ids[np.repeat((np.cumsum(lengths) - lengths)[order] - after + taken, taken) + np.arange(after[-1])]
-        bounds = [0, *after[ends + np.arange(len(ends))].tolist()]
+        found, taken = _joined(ids, lengths, np.insert(words.indices.to_numpy(), ends, len(lengths) - 1))
+        bounds = [0, *np.cumsum(taken)[ends + np.arange(len(ends))].tolist()]
         yield from (found[a:b] for a, b in pairwise(bounds))
 
 
+    def _of_column(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words one after another, length of each).
+
+        Many words differ only in case or in the marks after them, so letters
+        and marks are taken apart and looked up once each.
+        """
+        columns = [words]
+        if self.plain:
+            parts = pc.extract_regex(words, _PARTS)
+            letters, marks = pc.struct_field(parts, "letters"), pc.struct_field(parts, "marks")
+            columns = [pc.coalesce(pc.utf8_lower(letters), words), pc.fill_null(marks, "")]
+        known: list[bytes] = []
+        order = np.empty((len(words), len(columns)), np.int64)
+        for k, column in enumerate(columns):
+            distinct = column.dictionary_encode()
+            order[:, k] = distinct.indices.to_numpy() + len(known)
+            known += self._of_words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ids, taken = _joined(np.frombuffer(b"".join(known), "<u4"), lengths, order.ravel())
+        return ids, taken.reshape(order.shape).sum(axis=1)
+
+
 class WordCounts(dict):
     """Word to its number of tokens for a SentencePiece model.
 

@@ -143,6 +143,14 @@ def test_accented_words_with_marks_go_straight_to_the_model(monkeypatch):
     assert sorted(slow) == ["$$$", "&&&", ","]
 
 
+def test_words_that_differ_in_case_or_marks_are_looked_up_once(monkeypatch):
+    encoder = tokens.WordIds(jobs.tokenizer_file(jobs.WORD_TOKENIZER))
+    looked_up, of_words = [], encoder._of_words
+    monkeypatch.setattr(encoder, "_of_words", lambda words: looked_up.extend(words) or of_words(words))
+    list(encoder.encode_each(["Where where, WHERE!! where.", "École, école!!"], 2))
+    assert sorted(looked_up) == ["", "!!", ",", ".", "where", "école"]
+
+
 @pytest.mark.parametrize("ids", [[], [7], [5] * 9000, list(range(6000)), [1, 2, 3, 4] * 3000])
 def test_range_coder_round_trip(ids):
     ids = np.array(ids, np.uint32)
