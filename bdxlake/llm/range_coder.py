@@ -27,6 +27,9 @@ CONTEXTS = 512
 LOW_BITS = 30
 LOW_MASK, SPARE_BITS = (1 << LOW_BITS) - 1, 32 - LOW_BITS
 
+#: Ids below this are ranked by a table, larger ones by search.
+TABLE_IDS = 1 << 22
+
 
 class ChecksumError(ValueError):
     """A block's ids do not match its checksum."""
@@ -43,6 +46,15 @@ def order0_shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values.astype(np.uint32), shares
 
 
+def _ranks(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The place of every id among `values`, which are sorted and hold them all."""
+    if values[-1] >= TABLE_IDS:
+        return np.searchsorted(values, ids)
+    table = np.zeros(int(values[-1]) + 1, np.int32)
+    table[values] = np.arange(len(values))
+    return table.take(ids)
+
+
 #: Change of trust by trust so far, first for predictions that did not come true, then for those that did.
 _TRUST = np.array([0, 0, -1, -1, 1, 1, 1, 0], np.int32)
 
@@ -105,7 +117,7 @@ def encode(ids: np.ndarray) -> bytes:
     checks = [zlib.crc32(ids[k * length : (k + 1) * length].astype("<u4")) for k in range(blocks)]
     used, digits = np.zeros(blocks, np.int64), np.zeros((blocks, 0), np.uint32)
     if blocks:
-        ranks = np.searchsorted(values, np.pad(ids, (0, blocks * length - len(ids)), mode="edge"))
+        ranks = _ranks(values, np.pad(ids, (0, blocks * length - len(ids)), mode="edge"))
         digits, used = _encode_blocks(ranks.reshape(blocks, length), shares)
     table = zlib.compress(
         np.diff(values, prepend=np.uint32(0)).astype("<u4").tobytes()

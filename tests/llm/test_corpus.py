@@ -157,6 +157,11 @@ def test_range_coder_round_trip(ids):
     assert (range_coder.decode(range_coder.encode(ids)) == ids).all()
 
 
+def test_range_coder_takes_the_largest_ids():
+    ids = np.array([2**32 - 1, 0, 5_000_000, 2**32 - 1] * 700, np.uint32)
+    assert (range_coder.decode(range_coder.encode(ids)) == ids).all()
+
+
 def test_damaged_block_is_noticed():
     data = bytearray(range_coder.encode(np.arange(3000, dtype=np.uint32) % 700))
     data[-900] ^= 255
